@@ -313,3 +313,134 @@ def export_feature_snapshot(spark: SparkSession, base: str, root: str | None = N
     rows = snapshot_rows(P.user_profiles(train), P.item_profiles(train), activity_segments(spark, base))
     publish_snapshot(rows, root, time.strftime("%Y%m%d%H%M%S"))
     return latest_snapshot(spark, root).select("key", "feature", "value", F.col("shard").cast("long"))
+
+
+# ------------------------------------------------------------------ embeddings and models
+
+def _brand_interactions(spark: SparkSession, base: str) -> DataFrame:
+    train = valid_events(spark, base, "train").where(F.col("brand").isNotNull())
+    return train.groupBy("user_id", "brand").agg(F.count(F.lit(1)).alias("n"))
+
+
+def learn_embeddings(spark: SparkSession, base: str, max_rank: int = 150, out: str | None = None) -> DataFrame:
+    """User and brand vectors from implicit-feedback ALS on training
+    (user, brand) event counts; rank min(max_rank, (brands + 1) // 2).
+    Returns heavy users' and all brands' vectors as (kind, id, vector)."""
+    from pyspark.ml.recommendation import ALS
+    out = out or work_dir(spark, "learn_embeddings")
+    inter = _brand_interactions(spark, base)
+    ids = P.dense_ids(inter.select(F.lit("user").alias("kind"), F.col("user_id").alias("value"))
+                      .unionByName(inter.select(F.lit("brand").alias("kind"), F.col("brand").alias("value"))),
+                      "kind", "value")
+    users = ids.where(F.col("kind") == "user").select(F.col("value").alias("user_id"), F.col("idx").cast("int").alias("u"))
+    brands = ids.where(F.col("kind") == "brand").select(F.col("value").alias("brand"), F.col("idx").cast("int").alias("b"))
+    data = inter.join(users, "user_id").join(brands, "brand").checkpoint()
+    n_brands = brands.count()
+    rank = max(1, min(max_rank, (n_brands + 1) // 2))
+    model = ALS(rank=rank, implicitPrefs=True, userCol="u", itemCol="b", ratingCol="n", seed=42,
+                maxIter=10, regParam=0.1, alpha=1.0, coldStartStrategy="drop").fit(data)
+    model.write().overwrite().save(os.path.join(out, "als"))
+    heavy = activity_segments(spark, base).where(F.col("model_segment") == "ge20").select("user_id")
+    uv = model.userFactors.join(users, F.col("id") == F.col("u")).join(heavy, "user_id") \
+        .select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("features").alias("vector"))
+    bv = model.itemFactors.join(brands, F.col("id") == F.col("b")) \
+        .select(F.lit("brand").alias("kind"), F.col("brand").alias("id"), F.col("features").alias("vector"))
+    res = uv.unionByName(bv)
+    res.write.mode("overwrite").parquet(os.path.join(out, "vectors"))
+    return spark.read.parquet(os.path.join(out, "vectors"))
+
+
+def embedding_candidates(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
+    """For heavy users, the k brands whose vectors are nearest by cosine."""
+    vecs = learn_embeddings(spark, base)
+    brands = vecs.where(F.col("kind") == "brand").select(F.col("id").alias("brand"), "vector")
+    bid = P.dense_ids(brands.select(F.lit("b").alias("kind"), F.col("brand").alias("value")), "kind", "value") \
+        .select(F.col("value").alias("brand"), F.col("idx").alias("bidx"))
+    corpus = brands.join(bid, "brand")
+    users = vecs.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), "vector")
+    top = cosine_top_k_brands(users, corpus, k)
+    return top.join(bid, "bidx").select("user_id", F.col("rank").cast("int"), "brand", "score")
+
+
+def cosine_top_k_brands(users: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    from ..operators.similarity import cosine_top_k
+    return cosine_top_k(users, corpus, "user_id", "bidx", "vector", k)
+
+
+PROPENSITY_FEATURES = (["price"] + [f"u_{c}" for c in USER_FEATURES] + [f"i_{c}" for c in ITEM_FEATURES]
+                       + ["u_days_since_first", "i_days_since_first"])
+
+
+def _assemble(df: DataFrame) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="features", handleInvalid="keep") \
+        .transform(df.na.fill(0.0, subset=PROPENSITY_FEATURES))
+
+
+def fit_segment_models(spark: SparkSession, base: str, out: str) -> dict:
+    """One multinomial logistic regression per model segment, trained on the
+    enriched training rows only, and saved."""
+    from pyspark.ml.classification import LogisticRegression
+    train = valid_events(spark, base, "train")
+    users, items = P.user_profiles(train), P.item_profiles(train)
+    seg = activity_segments(spark, base).select("user_id", "model_segment")
+    rows = enrich(train, users, items).join(seg, "user_id")
+    rows = _assemble(rows).withColumn("label", (F.col("event_code") - 1).cast("double")).checkpoint()
+    models = {}
+    for s in ["lt20", "ge20"]:
+        part = rows.where(F.col("model_segment") == s)
+        if part.limit(1).count() == 0:
+            continue
+        lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.001)
+        m = lr.fit(part)
+        m.write().overwrite().save(os.path.join(out, f"model_{s}"))
+        models[s] = m
+    return models
+
+
+def _score(models: dict, rows: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+    parts = []
+    for s, m in models.items():
+        p = vector_to_array(F.col("probability"))
+        parts.append(m.transform(_assemble(rows.where(F.col("model_segment") == s)))
+                     .withColumn("_p", p).drop("features", "rawPrediction", "probability", "prediction"))
+    scored = reduce(DataFrame.unionByName, parts)
+    return scored.select("*", F.col("_p")[0].alias("p_view"), F.col("_p")[1].alias("p_cart"),
+                         F.col("_p")[2].alias("p_buy")).drop("_p")
+
+
+def segment_propensity(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """P(view, cart, buy) of every enriched holdout event, by its user's segment model."""
+    out = out or work_dir(spark, "segment_propensity")
+    models = fit_segment_models(spark, base, out)
+    seg = activity_segments(spark, base).select("user_id", "model_segment")
+    rows = interaction_features(spark, base).join(seg, "user_id")
+    return _score(models, rows).select("user_id", "item_id", "event_time",
+                                       F.col("model_segment").alias("segment"), "p_view", "p_cart", "p_buy")
+
+
+def recommend_items(spark: SparkSession, base: str, n: int = 10, out: str | None = None) -> DataFrame:
+    """Ten items per trained user: the segment picks candidate brands (own
+    history for light users, nearest brand vectors for heavy users), their items
+    are scored with features as of the latest time in the log, and the top n by
+    P(buy) are kept.  Items already bought are not excluded."""
+    out = out or work_dir(spark, "recommend_items")
+    train = valid_events(spark, base, "train")
+    users, items = P.user_profiles(train), P.item_profiles(train)
+    seg = activity_segments(spark, base).select("user_id", "model_segment")
+    light = history_candidates(spark, base).select("user_id", "brand")
+    heavy = embedding_candidates(spark, base).select("user_id", "brand")
+    cands = light.unionByName(heavy).distinct()
+    brand_items = train.where(F.col("brand").isNotNull()).groupBy("brand", "item_id").agg(
+        F.max_by("price", "clicked_epoch").alias("price"))
+    now = raw_events(spark, base).agg(F.max("clicked_epoch")).first()[0]
+    rows = cands.join(brand_items, "brand").withColumn("event_time", epoch_seconds(F.lit(now)))
+    rows = enrich(rows, users, items).join(seg, "user_id")
+    models = fit_segment_models(spark, base, out)
+    scored = _score(models, rows)
+    from pyspark.sql import Window
+    w = Window.partitionBy("user_id").orderBy(F.col("p_buy").desc(), F.col("item_id"))
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+                  .select("user_id", F.col("rank").cast("int"), "item_id", "brand",
+                          F.col("model_segment").alias("segment"), "p_buy"))
