@@ -93,9 +93,11 @@ def concordance(df: DataFrame, risk: str, duration: str, event: str, bins: int =
 
     A pair (i, j) is comparable when i has the event and ``t_i < t_j``; it is
     concordant when ``risk_i > risk_j`` and counts 1/2 on equal risk.  Risks
-    are bucketed by exact rank into ``bins`` equal-count buckets; pairs within
-    one bucket count as ties, so the error is at most 1 / bins.  The grid of
-    (duration, bucket) counts is bounded and is summed on the driver.
+    take their dense rank when there are at most ``bins`` distinct values, which
+    makes the result exact; beyond that they are bucketed by exact rank into
+    ``bins`` equal-count buckets, pairs within one bucket count as ties, and the
+    error is at most 1 / bins.  The grid of (duration, bucket) counts is bounded
+    and is summed on the driver.
     """
     from ..functions.order_stats import with_positions
     d = df.select(F.col(risk).cast("double").alias("_r"), F.col(duration).alias("_t"),
@@ -103,10 +105,15 @@ def concordance(df: DataFrame, risk: str, duration: str, event: str, bins: int =
     n = d.count()
     if n == 0:
         return float("nan")
-    pos = with_positions(d, [], ["_r"])
-    per_value = pos.groupBy("_r").agg(F.min("_pos").alias("_p0"))
-    binned = pos.drop("_pos").join(per_value, "_r").withColumn(
-        "_bin", F.floor(F.col("_p0") * bins / n).cast("int"))
+    values = d.select("_r").distinct()
+    if values.count() <= bins:
+        ranks = with_positions(values, [], ["_r"]).select("_r", F.col("_pos").cast("int").alias("_bin"))
+        binned = d.join(ranks, "_r")
+    else:
+        pos = with_positions(d, [], ["_r"])
+        per_value = pos.groupBy("_r").agg(F.min("_pos").alias("_p0"))
+        binned = pos.drop("_pos").join(per_value, "_r").withColumn(
+            "_bin", F.floor(F.col("_p0") * bins / n).cast("int"))
     grid = binned.groupBy("_t", "_bin").agg(F.count(F.lit(1)).alias("n"),
                                             F.sum("_e").alias("ne")).collect()
     ts = sorted({r["_t"] for r in grid})
