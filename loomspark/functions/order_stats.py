@@ -83,3 +83,21 @@ def iqr_bounds(q1: Column, q3: Column, lo: Column, hi: Column):
     """``(max(q1 - 1.5 IQR, min), min(q3 + 1.5 IQR, max))``."""
     iqr = q3 - q1
     return F.greatest(q1 - 1.5 * iqr, lo), F.least(q3 + 1.5 * iqr, hi)
+
+
+def prefix_sums(df: DataFrame, order: list, value: str, out: str = "_cum") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows strictly before this one in
+    ``order`` (a global, exclusive running sum).
+
+    Rows are range-sorted; each partition's total comes from a table with one row
+    per partition, so no single task sees more than its own partition.
+    """
+    keys = [F.col(o) if isinstance(o, str) else o for o in order]
+    ranked = df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
+    totals = ranked.groupBy("_pid").agg(F.sum(value).alias("_ptot"))
+    wt = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(wt), F.lit(0.0))).drop("_ptot")
+    w = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    inner = ranked.withColumn("_in", F.coalesce(F.sum(value).over(w), F.lit(0.0)))
+    return (inner.join(F.broadcast(offsets), "_pid")
+                 .withColumn(out, F.col("_off") + F.col("_in")).drop("_pid", "_off", "_in"))
