@@ -17,10 +17,13 @@ tagged AS (
 pred AS (
   SELECT *, ('0x' || substr(md5('42:' || _id || ':' || CAST(start AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 AS score
   FROM tagged WHERE type IS NOT NULL),
+lagged AS (
+  SELECT *, lag(type) OVER w AS prev_type, lag("end") OVER w AS prev_end
+  FROM pred WINDOW w AS (PARTITION BY _id ORDER BY start, "end")),
 g AS (
-  SELECT *, SUM(CASE WHEN lag(type) OVER w IS NULL OR lag(type) OVER w <> type OR lag("end") OVER w <> start - 1
-                     THEN 1 ELSE 0 END) OVER w AS grp
-  FROM pred WINDOW w AS (PARTITION BY _id ORDER BY start, "end"))
+  SELECT *, SUM(CASE WHEN prev_type IS NULL OR prev_type <> type OR prev_end <> start - 1
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY _id ORDER BY start, "end") AS grp
+  FROM lagged)
 SELECT _id, MIN(start) AS start, MAX("end") AS "end", MIN(type) AS type, MIN(score) AS score,
        CAST(COUNT(*) AS INTEGER) AS n_parts
 FROM g GROUP BY _id, grp
