@@ -288,7 +288,9 @@ def _table(spark: SparkSession, base: str) -> DataFrame:
     return build_training_table(spark, base).drop("obs_time").checkpoint()
 
 
-DEV = F.col("sample") == "dev"
+def dev():
+    """Rows of the development sample."""
+    return F.col("sample") == "dev"
 
 
 def _long(t: DataFrame) -> DataFrame:
@@ -299,67 +301,67 @@ def _long(t: DataFrame) -> DataFrame:
 
 def assign_folds(spark: SparkSession, base: str, k: int = FOLDS) -> DataFrame:
     """Dev rows dealt into k folds stratified by label, in seeded-hash order."""
-    t = _table(spark, base).where(DEV)
+    t = _table(spark, base).where(dev())
     return E.assign_folds(t.select(KEY, "label"), KEY, k, SEED, stratify="label").select(
         KEY, F.col("label").cast("int"), "fold")
 
 
 def _with_folds(spark: SparkSession, base: str) -> DataFrame:
     t = _table(spark, base)
-    folds = E.assign_folds(t.where(DEV).select(KEY, "label"), KEY, FOLDS, SEED, "label").select(KEY, "fold")
+    folds = E.assign_folds(t.where(dev()).select(KEY, "label"), KEY, FOLDS, SEED, "label").select(KEY, "fold")
     return t.join(folds, KEY, "left").checkpoint()
 
 
 def woe_encode(spark: SparkSession, base: str) -> DataFrame:
     """Weight of evidence of ``plan`` and ``city_pooled`` values learned on dev rows."""
     t = _table(spark, base)
-    return E.woe_table(t, ["plan", "city_pooled"], "label", DEV)
+    return E.woe_table(t, ["plan", "city_pooled"], "label", dev())
 
 
 def oof_target_encode(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-fold label mean of ``city_pooled``; held-out rows average the fold codes."""
     t = _with_folds(spark, base)
-    enc = E.oof_encode(t, "city_pooled", "fold", DEV, FOLDS, label="label")
+    enc = E.oof_encode(t, "city_pooled", "fold", dev(), FOLDS, label="label")
     return enc.select(KEY, "sample", "city_pooled", F.col("_enc").alias("te_city"))
 
 
 def oof_count_encode(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-fold dev row count of ``plan``; held-out rows average the fold counts."""
     t = _with_folds(spark, base)
-    enc = E.oof_encode(t, "plan", "fold", DEV, FOLDS)
+    enc = E.oof_encode(t, "plan", "fold", dev(), FOLDS)
     return enc.select(KEY, "sample", "plan", F.col("_enc").alias("ce_plan"))
 
 
 def pool_rare(spark: SparkSession, base: str, min_count: int = 20) -> DataFrame:
     """City values rare among dev rows, unseen or null become 'others'."""
     t = _table(spark, base)
-    return E.pool_rare(t.select(KEY, "sample", F.col("city_clean").alias("city")), "city", DEV,
+    return E.pool_rare(t.select(KEY, "sample", F.col("city_clean").alias("city")), "city", dev(),
                        min_count, name="city_pooled_dev").select(KEY, "city", "city_pooled_dev")
 
 
 def median_impute(spark: SparkSession, base: str) -> DataFrame:
     """Numeric features filled with their exact dev median; all-null features dropped."""
     long = _long(_table(spark, base))
-    return E.apply_median(long, E.fit_median(long, DEV)).select(KEY, "feature", "value")
+    return E.apply_median(long, E.fit_median(long, dev())).select(KEY, "feature", "value")
 
 
 def compress_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Values beyond the dev IQR bounds pulled back towards them."""
     long = _long(_table(spark, base))
-    return E.apply_compress(long, E.fit_compress(long, DEV)).select(KEY, "feature", "value")
+    return E.apply_compress(long, E.fit_compress(long, dev())).select(KEY, "feature", "value")
 
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """(x - dev mean) / dev population std; 0 for constant features."""
     long = _long(_table(spark, base))
-    return E.apply_standardize(long, E.fit_standardize(long, DEV)).select(KEY, "feature", "value")
+    return E.apply_standardize(long, E.fit_standardize(long, dev())).select(KEY, "feature", "value")
 
 
 def preprocess_chain(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit the chain on dev rows, save it, reload it and apply it to all rows."""
     out = out or work_dir(spark, "preprocess_chain")
     long = _long(_table(spark, base))
-    E.PreprocessChain().fit(long, DEV).save(out)
+    E.PreprocessChain().fit(long, dev()).save(out)
     chain = E.PreprocessChain.load(spark, out)
     return chain.transform(long).select(KEY, "feature", "value")
 
@@ -373,7 +375,7 @@ def feature_summary(spark: SparkSession, base: str) -> DataFrame:
     feats = numeric_features(t)
     dtypes = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in t.schema.fields
                                     if f.name in feats], "feature string, dtype string")
-    long = _long(t).where(DEV)
+    long = _long(t).where(dev())
     n_dev = F.count(F.lit(1))
     stats = long.groupBy("feature").agg(
         F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
@@ -407,7 +409,7 @@ def _mi_bins(long: DataFrame) -> DataFrame:
 
 def mutual_information(spark: SparkSession, base: str) -> DataFrame:
     """Mutual information in nats between each binned feature and the label, dev rows."""
-    long = _long(_table(spark, base)).where(DEV)
+    long = _long(_table(spark, base)).where(dev())
     return mutual_information_long(long)
 
 
@@ -425,7 +427,7 @@ def mutual_information_long(long: DataFrame) -> DataFrame:
 def quartile_rates(spark: SparkSession, base: str) -> DataFrame:
     """Event rate in four equal-count slices of each feature sorted by (value,
     label), edges at round(i n / 4) half to even; slice 0 holds the nulls."""
-    long = _long(_table(spark, base)).where(DEV).select("feature", "value", F.col("label").cast("int"))
+    long = _long(_table(spark, base)).where(dev()).select("feature", "value", F.col("label").cast("int"))
     nn = long.where(F.col("value").isNotNull())
     pos = with_positions(nn, ["feature"], ["value", "label"])
     n = nn.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
@@ -445,7 +447,7 @@ def quartile_rates(spark: SparkSession, base: str) -> DataFrame:
 def _dev_matrix(t: DataFrame, feats: list[str]):
     """Pearson correlation of ``feats`` over dev rows with nulls filled by dev means,
     computed distributed; only the p x p matrix reaches the driver."""
-    dev = t.where(DEV)
+    dev = t.where(dev())
     means = dev.agg(*[F.avg(c).alias(c) for c in feats]).first().asDict()
     filled = dev.select(*[F.coalesce(F.col(c).cast("double"), F.lit(means[c] if means[c] is not None else 0.0))
                           .alias(c) for c in feats])
@@ -458,7 +460,7 @@ def cluster_features(spark: SparkSession, base: str, cutoff: float = 0.7) -> Dat
     member with the highest mutual information (ties: smaller name)."""
     t = _table(spark, base)
     feats = numeric_features(t)
-    dev = t.where(DEV)
+    dev = t.where(dev())
     spread = dev.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in feats]).first().asDict()
     feats = [c for c in feats if spread[c] not in (None, 0.0)]
     r = np.abs(np.nan_to_num(_dev_matrix(t, feats)))
@@ -479,7 +481,7 @@ def cluster_features(spark: SparkSession, base: str, cutoff: float = 0.7) -> Dat
         groups.setdefault(find(i), []).append(f)
     rows = [(f, min(g), len(g)) for g in groups.values() for f in g]
     comp = spark.createDataFrame(rows, "feature string, cluster string, size int")
-    mi = mutual_information_long(_long(t).where(DEV)).select("feature", "mi")
+    mi = mutual_information_long(_long(t).where(dev())).select("feature", "mi")
     j = comp.join(mi, "feature", "left")
     best = (j.select("cluster", "feature", "mi")
              .groupBy("cluster").agg(F.min_by("feature", F.struct(-F.col("mi"), F.col("feature"))).alias("_best")))
@@ -492,9 +494,9 @@ def variance_inflation(spark: SparkSession, base: str, limit: float = 10.0) -> D
     dev correlation matrix; null when the fit is perfect."""
     t = _table(spark, base)
     long = _long(t)
-    chain = E.PreprocessChain().fit(long, DEV)
+    chain = E.PreprocessChain().fit(long, dev())
     feats = sorted(r["feature"] for r in chain.params.select("feature").collect())
-    wide = pivot_wide(chain.transform(long).where(DEV), [KEY, "sample"], feats)
+    wide = pivot_wide(chain.transform(long).where(dev()), [KEY, "sample"], feats)
     wide = wide.withColumn("sample", F.lit("dev"))
     sd = wide.agg(*[F.stddev_pop(c).alias(c) for c in feats]).first().asDict()
     usable = [c for c in feats if sd[c] not in (None, 0.0)]
@@ -522,9 +524,9 @@ def recursive_elimination(spark: SparkSession, base: str, keep: float = 0.1, ste
     remain.  ``round_dropped`` is null for the survivors; ``rank`` 1 is best."""
     t = _table(spark, base)
     long = _long(t)
-    chain = E.PreprocessChain().fit(long, DEV)
+    chain = E.PreprocessChain().fit(long, dev())
     feats = sorted(r["feature"] for r in chain.params.select("feature").collect())
-    wide = pivot_wide(chain.transform(long).where(DEV), [KEY, "label"], feats).checkpoint()
+    wide = pivot_wide(chain.transform(long).where(dev()), [KEY, "label"], feats).checkpoint()
     remaining = list(feats)
     target = max(1, int(round(keep * len(feats))))
     per_round = max(1, int(round(step * len(feats))))
@@ -552,7 +554,7 @@ def max_auc_impute(spark: SparkSession, base: str) -> DataFrame:
     and 0 (learned on the other fold) whose filled feature best separates the
     label on the held-out fold, as mean max(AUC, 1 - AUC) over two folds; the
     winner is refitted on all dev rows."""
-    t = _with_folds(spark, base).where(DEV)
+    t = _with_folds(spark, base).where(dev())
     long = to_long(t.withColumn("f2", F.col("fold") % 2), [KEY, "label", "f2"], numeric_features(t.drop("f2")))
     with_nulls = long.groupBy("feature").agg(F.count_if(F.col("value").isNull()).alias("_nn")) \
         .where(F.col("_nn") > 0).select("feature")
@@ -586,7 +588,7 @@ def max_auc_impute(spark: SparkSession, base: str) -> DataFrame:
 def _model_matrix(spark: SparkSession, base: str):
     t = _with_folds(spark, base)
     long = to_long(t, [KEY, "sample", "label", "fold"], numeric_features(t))
-    chain = E.PreprocessChain().fit(long, DEV)
+    chain = E.PreprocessChain().fit(long, dev())
     feats = sorted(r["feature"] for r in chain.params.select("feature").collect())
     wide = pivot_wide(chain.transform(long), [KEY, "sample", "label", "fold"], feats)
     wide = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep") \
@@ -602,12 +604,12 @@ def train_churn_model(spark: SparkSession, base: str, out: str | None = None) ->
     chain.save(os.path.join(out, "chain"))
     prob = vector_to_array(F.col("probability"))[1]
     dev_parts, val_parts = [], []
-    val = data.where(~DEV)
+    val = data.where(~dev())
     for f in range(FOLDS):
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-        model = lr.fit(data.where(DEV & (F.col("fold") != f)))
+        model = lr.fit(data.where(dev() & (F.col("fold") != f)))
         model.write().overwrite().save(os.path.join(out, f"fold_{f}"))
-        dev_parts.append(model.transform(data.where(DEV & (F.col("fold") == f)))
+        dev_parts.append(model.transform(data.where(dev() & (F.col("fold") == f)))
                          .select(KEY, "sample", "label", "fold", prob.alias("score")))
         val_parts.append(model.transform(val).select(KEY, prob.alias("score")))
     oof = reduce(DataFrame.unionByName, dev_parts)
@@ -635,7 +637,7 @@ def model_report(spark: SparkSession, base: str) -> DataFrame:
     per = auc.join(ll, "sample").select("sample", "auc", "logloss",
                                         *[F.lit(None).cast("double").alias(c)
                                           for c in ["fold_mean", "fold_std", "fold_min", "fold_max"]])
-    folds = auc_table(s.where(DEV), "label", "score", ["fold"])
+    folds = auc_table(s.where(dev()), "label", "score", ["fold"])
     fold_row = folds.agg(F.avg("auc").alias("fold_mean"), F.stddev_pop("auc").alias("fold_std"),
                          F.min("auc").alias("fold_min"), F.max("auc").alias("fold_max")) \
         .select(F.lit("fold").alias("sample"), F.lit(None).cast("double").alias("auc"),
@@ -661,4 +663,4 @@ def best_cutoff(spark: SparkSession, base: str, min_precision: float = 0.2) -> D
 def score_bands(spark: SparkSession, base: str) -> DataFrame:
     """Ten bands cut at the lowest dev score of each dev decile."""
     s = train_churn_model(spark, base)
-    return E.score_bands(s, "score", DEV).select(KEY, "score", "band")
+    return E.score_bands(s, "score", dev()).select(KEY, "score", "band")

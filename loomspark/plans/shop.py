@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.order_stats import exact_quantiles, with_positions
@@ -250,7 +250,9 @@ def price_summary_by_event(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ candidates
 
-EVENT_NAMES = F.create_map(F.lit(1), F.lit("pageView"), F.lit(2), F.lit("addToCart"), F.lit(3), F.lit("buy"))
+def event_names():
+    """Event code to its spelling: 1 pageView, 2 addToCart, 3 buy."""
+    return F.create_map(F.lit(1), F.lit("pageView"), F.lit(2), F.lit("addToCart"), F.lit(3), F.lit("buy"))
 
 
 def history_candidates(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
@@ -260,12 +262,11 @@ def history_candidates(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
     light = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < 20).select("user_id")
     best = (train.where(F.col("brand").isNotNull()).join(light, "user_id")
             .groupBy("user_id", "brand").agg(F.max(F.struct("event_code", "clicked_epoch")).alias("_b")))
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.col("_b.event_code").desc(), F.col("_b.clicked_epoch").desc(),
                                               F.col("brand").asc())
     ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("user_id", F.col("rank").cast("int"), "brand",
-                         F.element_at(EVENT_NAMES, F.col("_b.event_code")).alias("best_event"))
+                         F.element_at(event_names(), F.col("_b.event_code")).alias("best_event"))
 
 
 def snapshot_rows(users: DataFrame, items: DataFrame, segments: DataFrame) -> DataFrame:
