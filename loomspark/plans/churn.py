@@ -447,9 +447,9 @@ def quartile_rates(spark: SparkSession, base: str) -> DataFrame:
 def _dev_matrix(t: DataFrame, feats: list[str]):
     """Pearson correlation of ``feats`` over dev rows with nulls filled by dev means,
     computed distributed; only the p x p matrix reaches the driver."""
-    dev = t.where(dev())
-    means = dev.agg(*[F.avg(c).alias(c) for c in feats]).first().asDict()
-    filled = dev.select(*[F.coalesce(F.col(c).cast("double"), F.lit(means[c] if means[c] is not None else 0.0))
+    dev_rows = t.where(dev())
+    means = dev_rows.agg(*[F.avg(c).alias(c) for c in feats]).first().asDict()
+    filled = dev_rows.select(*[F.coalesce(F.col(c).cast("double"), F.lit(means[c] if means[c] is not None else 0.0))
                           .alias(c) for c in feats])
     vec = VectorAssembler(inputCols=feats, outputCol="_v").transform(filled)
     return Correlation.corr(vec, "_v").first()[0].toArray()
@@ -460,8 +460,8 @@ def cluster_features(spark: SparkSession, base: str, cutoff: float = 0.7) -> Dat
     member with the highest mutual information (ties: smaller name)."""
     t = _table(spark, base)
     feats = numeric_features(t)
-    dev = t.where(dev())
-    spread = dev.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in feats]).first().asDict()
+    dev_rows = t.where(dev())
+    spread = dev_rows.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in feats]).first().asDict()
     feats = [c for c in feats if spread[c] not in (None, 0.0)]
     r = np.abs(np.nan_to_num(_dev_matrix(t, feats)))
     parent = list(range(len(feats)))
