@@ -100,3 +100,16 @@ def test_dialogue_state_stream_equals_batch(spark):
     got = spark.read.parquet(out)
     want = fold_dialogue_state(df)
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
+
+
+def test_published_profiles_are_versioned(spark):
+    from loomspark.streaming.profiles import stream_profiles
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ckpt = (os.path.join(run, x) for x in ("landing", "table", "checkpoint"))
+    rows = made_up_events(200, seed=9)
+    land(spark, rows, landing)
+    first = stream_profiles(spark, landing, table, ckpt, files_per_batch=4)
+    again = stream_profiles(spark, landing, table, ckpt)  # no new files: the same version is read back
+    want = batch_profiles(spark.createDataFrame(rows, SHOP_EVENTS))
+    assert sorted_rows(first) == sorted_rows(want.select(*first.columns)) == sorted_rows(again)
+    assert len(os.listdir(os.path.join(table, "current"))) == 1
