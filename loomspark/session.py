@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,19 +64,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas UDFs).
+    """Make this package importable in Python workers.
 
-    The package is zipped once per application into the shared working folder
-    and added with ``addPyFile``, which works on local and cluster masters.
+    The package is zipped once per application and handed to ``addPyFile``, which
+    sends the archive from the driver to every executor.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "loomspark"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="loomspark-"), "loomspark"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
