@@ -143,24 +143,26 @@ def judge(measured: DataFrame, limits: DataFrame, lang: Column, source: Column)
             .withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & within))
 
 
-def quality_report(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, the base counts, ``base_failed``, ``kept`` and the limits applied."""
+def verdicts(docs: DataFrame) -> DataFrame:
+    """Counts, limits and verdict of each row; ``row`` is the hash of all its columns."""
     measured = measure(docs)
     lang, source = F.col("lang"), F.col("source")
-    counts = saved(measured.select(F.col("doc.doc_id").alias("doc_id"), F.col("doc.lang").alias("lang"),
-                                   F.col("doc.source").alias("source"),
-                                   *[c for c in measured.columns if c != "doc"]), "quality-measures")
-    out = judge(counts, thresholds(counts, lang, source), lang, source)
-    return out.select("doc_id", *BASE, "base_failed", "kept", "n_shouted", "n_lines", *[f"max_{m}" for m in MEASURES])
+    counts = saved(measured.select(
+        F.col("doc.doc_id").alias("doc_id"), F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source"),
+        F.xxhash64("doc").alias("row"), *[c for c in measured.columns if c != "doc"]), "quality-measures")
+    return judge(counts, thresholds(counts, lang, source), lang, source)
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their own columns.
+def quality_report(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, the base counts, ``base_failed``, ``kept`` and the limits applied."""
+    return verdicts(docs).select("doc_id", *BASE, "base_failed", "kept", "n_shouted", "n_lines",
+                                 *[f"max_{m}" for m in MEASURES])
 
-    The texts are measured twice, for the thresholds and for the verdicts, so that no text is shuffled.
-    """
-    measured, lang, source = measure(docs), F.col("doc.lang"), F.col("doc.source")
-    return judge(measured, thresholds(measured, lang, source), lang, source).where("kept").select("doc.*")
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the rules, with their own columns."""
+    good = saved(verdicts(docs).where("kept").select(F.col("row").alias("__good")), "quality-kept")
+    return docs.join(good, F.xxhash64(F.struct(*docs.columns)) == F.col("__good"), "left_semi")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
