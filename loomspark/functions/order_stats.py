@@ -2,9 +2,11 @@
 
 ``with_positions`` numbers rows 0, 1, 2 ... within each group in a given order.
 It sorts globally (range partitioning splits a large group over many tasks),
-tags each row with its partition and a per-partition sequence number, counts
-the rows of each (partition, group) run, and adds the counts of the group's
-runs in earlier partitions.  Only the run table, one row per group and
+tags each row with its partition and a per-partition sequence number, and writes
+the sorted rows to the shared checkpoint folder.  From there it counts the rows of
+each (partition, group) run, and adds the counts of the group's runs in earlier
+partitions.  Without that write, Spark may sort once for the rows and once for the
+counts, with partitions that do not agree.  Only the run table, one row per group and
 partition it touches, is windowed.
 
 Exact interpolated quantiles, ranks, AUC and equal-count slices are built on it.
@@ -19,11 +21,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomspark.session import checkpoint_root
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _sorted_once(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """``df`` in global order with its partition ``_pid`` and row number ``_mid``, fixed by a checkpoint."""
+    checkpoint_root(df.sparkSession)
+    return (df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+
+
 def with_positions(df: DataFrame, by: list[str], order: list, pos_col: str = "_pos") -> DataFrame:
     """Add a 0-based position of each row within its ``by`` group in ``order``.
 
@@ -34,9 +45,7 @@ def with_positions(df: DataFrame, by: list[str], order: list, pos_col: str = "_p
         return with_positions(df.withColumn("_g", F.lit(0)), ["_g"], order, pos_col).drop("_g")
     keys = [F.col(c).asc_nulls_first() for c in by] + [
         (F.col(o).asc_nulls_first() if isinstance(o, str) else o) for o in order]
-    ranked = (df.orderBy(*keys)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id()))
+    ranked = _sorted_once(df, keys)
     runs = ranked.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
@@ -93,11 +102,11 @@ def prefix_sums(df: DataFrame, order: list, value: str, out: str = "_cum") -> Da
     per partition, so no single task sees more than its own partition.
     """
     keys = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
+    ranked = _sorted_once(df, keys)
     totals = ranked.groupBy("_pid").agg(F.sum(value).alias("_ptot"))
     wt = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(wt), F.lit(0.0))).drop("_ptot")
-    w = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
     inner = ranked.withColumn("_in", F.coalesce(F.sum(value).over(w), F.lit(0.0)))
     return (inner.join(F.broadcast(offsets), "_pid")
-                 .withColumn(out, F.col("_off") + F.col("_in")).drop("_pid", "_off", "_in"))
+                 .withColumn(out, F.col("_off") + F.col("_in")).drop("_pid", "_mid", "_off", "_in"))

@@ -27,7 +27,6 @@ CANDIDATES = 500
 SAMPLE_SETS = 64
 WEIGHT_POWER = 0.75
 RANK = 16
-TOP = 100
 CUTOFF = 100
 CASE = ["reviewerID", "query_id"]
 
@@ -52,7 +51,7 @@ def candidates_for(rows: DataFrame, size: int = CANDIDATES, n_sets: int = SAMPLE
     members = (sets.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("rank", "asin"))).alias("_m"))
                .select("set_id", F.transform("_m", lambda x: x["asin"]).alias("members")))
     j = cases.withColumn("set_id", (hash_int(seed, *CASE) % n_sets).cast("int")).join(
-        F.broadcast(members), "set_id")
+        members, "set_id")
     want = F.greatest(F.lit(min(size, n_products)) - F.size("targets"), F.lit(0))
     others = F.slice(F.filter("members", lambda a: ~F.array_contains(F.col("targets"), a)), 1, want)
     both = F.concat(F.transform("targets", lambda a: F.struct(a.alias("asin"), F.lit(1).alias("is_target"))),
@@ -81,8 +80,8 @@ def product_factors(train: DataFrame, rank: int = RANK, seed: int = SEED) -> Dat
     return i_ids.join(f, "_i").select("asin", "vec").checkpoint()
 
 
-def rank_candidates(rows: DataFrame, queries: DataFrame, cands: DataFrame, top: int = TOP) -> DataFrame:
-    """Score each candidate by item · (query + attended history) / 2 and keep the top ranks per case."""
+def rank_candidates(rows: DataFrame, queries: DataFrame, cands: DataFrame) -> DataFrame:
+    """Score each candidate by item · (query + attended history) / 2 and rank all of them per case."""
     train = rows.where(F.col("split") == "train")
     vecs = product_factors(train)
     zero = F.array_repeat(F.lit(0.0), RANK)
@@ -98,7 +97,7 @@ def rank_candidates(rows: DataFrame, queries: DataFrame, cands: DataFrame, top:
     scored = (cands.join(cases, CASE).join(vecs, "asin", "left")
               .select(*CASE, "asin", dot(F.coalesce("vec", zero), F.col("uvec")).alias("score")))
     w = Window.partitionBy(*CASE).orderBy(F.col("score").desc(), F.col("asin").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return scored.withColumn("rank", F.row_number().over(w))
 
 
 def attend_history(case_q: DataFrame, hist: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ def _inputs(spark: SparkSession, base: str):
 
 
 def personalized_rank(spark: SparkSession, base: str) -> DataFrame:
-    """The top 100 candidates per test case by the attended-vector score."""
+    """All candidates of each test case, ranked by the attended-vector score."""
     rows, q = _inputs(spark, base)
     ranked = rank_candidates(rows, q, candidates_for(rows))
     return ranked.select(*CASE, "asin", "score", F.col("rank").cast("int"))

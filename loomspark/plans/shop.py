@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,8 +131,9 @@ def merge_profile_batches(spark: SparkSession, base: str, state: str | None = No
         m = spark.read.parquet(manifest)
         done = {r["source_file"] for r in m.select("source_file").collect()}
         version = m.agg(F.max("version")).first()[0] or 0
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no batch has been recorded yet
+            raise
     todo = [f for f in files if f not in done]
     for i in range(0, len(todo), batch_files):
         batch = todo[i:i + batch_files]

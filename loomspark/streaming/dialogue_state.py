@@ -63,7 +63,7 @@ def start_dialogue_state_stream(spark: SparkSession, landing: str, out: str, che
                                 files_per_batch: int = 1, available_now: bool = True):
     """Track states from prediction parquet files in ``landing`` into ``out``."""
     source = (spark.readStream.schema(PREDICTION_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true").parquet(landing))
+              .option("recursiveFileLookup", "true").option("maxFileAge", "36500d").parquet(landing))
     writer = (dialogue_state_stream(source).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -22,7 +22,7 @@ def start_enrich_stream(spark: SparkSession, landing: str, users: DataFrame, ite
                         checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
     """Start enriching the parquet files in ``landing`` into the table ``out``."""
     source = (spark.readStream.schema(SHOP_EVENTS).option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true").parquet(landing))
+              .option("recursiveFileLookup", "true").option("maxFileAge", "36500d").parquet(landing))
     ev = tidy(source.where(F.col("userevent").isin(VALID_EVENTS)))
     rows = enrich(ev, users, items).select("source_file", *INTERACTION_COLUMNS)
     writer = (rows.writeStream.format("parquet").outputMode("append")
