@@ -51,7 +51,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` packed as struct ``doc``, with the counts of each whole text as long columns.
 
     Repeated phrases are found by hashing every window of eight words, sorting the hashes
-    with their positions in the low bits, and comparing neighbours.
+    with their positions in the low bits, and comparing neighbours.  Write the result before
+    filtering on a count: Spark would copy the whole computation into the filter, many times over.
     """
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     keep = ["doc", "n_words", "word_chars", "n_symbols", "n_shouted", "n_lines", "n_dup_lines"]

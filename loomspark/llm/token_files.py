@@ -263,7 +263,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "part int, number int, first_id long, doc_ids array<long>, n_tokens array<long>, payload binary")
+     .mapInArrow(run, "part long, number long, first_id long, doc_ids array<long>, n_tokens array<long>, payload binary")
      .write.parquet(path))
 
 
@@ -276,7 +276,7 @@ def read_ids(spark: SparkSession, path: str, with_ids: bool = False) -> DataFram
                 ids, n = decompress(row["payload"].as_py()).astype("<u4"), row["n_tokens"].values.to_numpy()
                 edges = np.r_[0, np.cumsum(n)]
                 crc = [zlib.crc32(ids[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-                columns = [pa.array(np.full(len(n), row["part"].as_py()), pa.int32()), row["doc_ids"].values,
+                columns = [pa.array(np.full(len(n), row["part"].as_py()), pa.int64()), row["doc_ids"].values,
                            pa.array(edges[:-1] + row["first_id"].as_py()), pa.array(n), pa.array(crc, pa.int64())]
                 names = ["part", "doc_id", "within", "n_tokens", "ids_crc32"]
                 if with_ids:
@@ -288,7 +288,7 @@ def read_ids(spark: SparkSession, path: str, with_ids: bool = False) -> DataFram
     sizes = records.groupBy("part").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("part", F.coalesce(before, F.lit(0)).alias("offset"))  # one row per partition written
-    rows = records.mapInArrow(run, "part int, doc_id long, within long, n_tokens long, ids_crc32 long"
+    rows = records.mapInArrow(run, "part long, doc_id long, within long, n_tokens long, ids_crc32 long"
                               + (", ids array<int>" if with_ids else ""))
     return rows.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("offset") + F.col("within")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
