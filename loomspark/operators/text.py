@@ -62,3 +62,12 @@ def tfidf(docs: DataFrame, key: list[str], terms: Column, min_df: int = 2) -> Da
     norms = w.groupBy(*key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return (w.join(norms, key).select(*key, "term", (F.col("w") / F.col("norm")).alias("weight"))
             .where(F.col("weight") > 0))
+
+
+CONTRACTIONS = {"can't": "cannot", "won't": "will not", "don't": "do not", "i'm": "i am", "it's": "it is"}
+
+
+def expand_contractions(word: Column) -> Column:
+    """``word`` written out if it is, in any case, one of ``CONTRACTIONS``."""
+    full = F.create_map(*[F.lit(x) for pair in CONTRACTIONS.items() for x in pair])
+    return F.coalesce(F.element_at(full, F.lower(word)), word)
