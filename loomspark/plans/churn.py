@@ -664,3 +664,35 @@ def score_bands(spark: SparkSession, base: str) -> DataFrame:
     """Ten bands cut at the lowest dev score of each dev decile."""
     s = train_churn_model(spark, base)
     return E.score_bands(s, "score", dev()).select(KEY, "score", "band")
+
+
+# ------------------------------------------------------------------ spending
+
+def spend_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per member, purchases as known a week before the data end, and the amount spent in that week.
+
+    Totals, the last three weeks and the time before them come from one aggregate over the
+    completed outbound transactions; members without a purchase before the last week are left out.
+    """
+    tx = _txns(spark, base)
+    end = observation_literal(tx, 0)
+    known, recent = end - F.expr("INTERVAL 7 DAYS"), end - F.expr("INTERVAL 28 DAYS")
+    at, amount = F.col("created_date"), F.coalesce(F.nanvl("amount_usd", F.lit(0.0)), F.lit(0.0))
+    total = lambda when, x: F.coalesce(F.sum(F.when(when, x)), F.lit(0))
+    g = (tx.where("transactions_state = 'COMPLETED' AND direction = 'OUTBOUND'").groupBy(KEY).agg(
+        F.count_if(at <= known).alias("n"), total(at <= known, amount).alias("amount"),
+        F.count_if((at > recent) & (at <= known)).alias("n_recent"),
+        total((at > recent) & (at <= known), amount).alias("amount_recent"),
+        F.count_if(at <= recent).alias("_n_prior"), total(at <= recent, amount).alias("_amount_prior"),
+        F.min(F.when(at <= known, at)).alias("_first"), F.max(F.when(at <= known, at)).alias("_last"),
+        total(at > known, amount).alias("next_week_amount")).where("n > 0"))
+    g = g.withColumn("tenure_days", days_between("_first", "_last")).withColumn("tenure_months", whole_months("_first", "_last"))
+    or_zero = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return g.select(
+        KEY, "n", "amount", "n_recent", "amount_recent", "tenure_days", "tenure_months",
+        F.try_divide("n", "tenure_months").alias("n_per_month"), F.try_divide("amount", "tenure_months").alias("amount_per_month"),
+        F.try_divide("n_recent", "_n_prior").alias("n_accel"), F.try_divide("amount_recent", "_amount_prior").alias("amount_accel"),
+        (F.col("n_recent") / 3).alias("n_per_week"), (F.col("amount_recent") / 3).alias("amount_per_week"),
+        or_zero("n_recent", "n").alias("n_share"), or_zero("amount_recent", "amount").alias("amount_share"),
+        or_zero("amount", "n").alias("amount_per_txn"), or_zero("amount_recent", "n_recent").alias("amount_per_txn_recent"),
+        "next_week_amount")
