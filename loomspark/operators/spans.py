@@ -9,8 +9,15 @@ across documents or sort predictions group or join.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .text import CONTRACTIONS
 
 EDGE_PUNCT = ".,;:!?"  # stripped from both ends of a token
 WORD_CHAR = r"[\p{L}\p{Nd}]"  # a letter or a decimal digit, for whole-word tests
@@ -92,14 +99,11 @@ def locate_mentions(docs: DataFrame, key: str, text: str, spans: str) -> DataFra
 def whitespace_tokens(text: Column) -> Column:
     """``array<struct<start, token>>`` of maximal non-space runs, in order.
 
-    Starts are the positions whose character is not white space and whose
-    predecessor is (or which open the text), found in one scan of the row.
+    The first character of every run is replaced by a line break, which no longer occurs
+    otherwise; one pass over the characters then finds their positions.
     """
-    n = F.length(text)
-    space = lambda p: text.substr(p + 1, F.lit(1)).rlike(r"^\s$")
-    starts = F.filter(F.sequence(F.lit(0), n - 1),
-                      lambda p: ~space(p) & ((p == 0) | text.substr(p, F.lit(1)).rlike(r"^\s$")))
-    starts = F.when(n > 0, starts).otherwise(F.array().cast("array<int>"))
+    marked = F.regexp_replace(F.regexp_replace(text, r"\s", " "), r"(?<![^ ])[^ ]", "\n")
+    starts = F.filter(F.transform(F.split(marked, ""), lambda c, i: F.when(c == "\n", i)), lambda i: i.isNotNull())
     toks = F.regexp_extract_all(text, F.lit(r"(\S+)"), 1)
     return F.arrays_zip(starts.alias("start"), toks.alias("token"))
 
@@ -163,3 +167,62 @@ def exact_span_scores(gold: DataFrame, pred: DataFrame, keys: list[str], type_co
                        prec.alias("_pr"), rec.alias("_rc"))
                .select("type", "tp", "n_pred", "n_gold", F.col("_pr").alias("precision"),
                        F.col("_rc").alias("recall"), f1.alias("f1")))
+
+
+CLEAN_WORD = re.compile(r"[^ \t\r\n\u0080-\U0010FFFF]+")  # between white space and non-ASCII characters
+
+
+def clean_text_and_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` as ASCII words with single spaces and without contractions, and where each span lies in it.
+
+    A span out of range, or with no word left, becomes (-1, -1); a contraction it touches counts whole.
+    """
+    begins, ends, places, words, at = [], [], [], [], 0
+    for m in CLEAN_WORD.finditer(text):
+        word = CONTRACTIONS.get(m[0].lower(), m[0])
+        begins.append(m.start())
+        ends.append(m.end())
+        places.append(at)
+        words.append(word)
+        at += len(word) + 1
+    moved = []
+    for start, end in spans:
+        i, j = bisect_right(ends, start), bisect_left(begins, end) - 1
+        if not 0 <= start < end <= len(text) or i > j:
+            moved.append((-1, -1))
+            continue
+        whole = [len(words[k]) != ends[k] - begins[k] for k in (i, j)]
+        moved.append((places[i] + (0 if whole[0] else max(start - begins[i], 0)),
+                      places[j] + (len(words[j]) if whole[1] else min(end, ends[j]) - begins[j])))
+    return " ".join(words), moved
+
+
+CLEANED = (T.StructType().add("text", T.StringType()).add("start", T.ArrayType(T.IntegerType()))
+           .add("end", T.ArrayType(T.IntegerType())).add("string", T.ArrayType(T.StringType())))
+
+
+@F.pandas_udf(CLEANED)
+def _cleaned(text: pd.Series, start: pd.Series, end: pd.Series) -> pd.DataFrame:
+    rows = []
+    for t, a, b in zip(text, start, end):
+        clean, moved = clean_text_and_spans(t, list(zip(a, b)))
+        rows.append((clean, [x for x, _ in moved], [y for _, y in moved], [clean[max(x, 0):max(y, 0)] for x, y in moved]))
+    return pd.DataFrame(rows, columns=["text", "start", "end", "string"])
+
+
+def clean_documents(docs: DataFrame, key: str, text: str, spans: str) -> DataFrame:
+    """``key``, clean ``text``, ``entities`` moved along with it, and ``dropped``: the entities left without a place.
+
+    Null texts count as empty, null span arrays as no spans.
+    """
+    old = F.coalesce(F.col(spans), F.array().cast(docs.schema[spans].dataType))
+    bound = lambda name: F.transform(old, lambda e: F.coalesce(e[name], F.lit(-1)))
+    rows = docs.select(key, old.alias("_old"), _cleaned(F.coalesce(F.col(text), F.lit("")), bound("start"), bound("end")).alias("_new"))
+    both = F.transform("_old", lambda e, i: F.struct(
+        F.get("_new.start", i).alias("start"), F.get("_new.end", i).alias("end"), e["type"].alias("type"),
+        F.get("_new.string", i).alias("string"), e.alias("old")))
+    rows = rows.select(key, F.col("_new.text").alias("text"), both.alias("_both"))
+    kept = F.array_sort(F.filter("_both", lambda e: e["start"] >= 0))
+    return rows.select(
+        key, "text", F.transform(kept, lambda e: F.struct(*[e[c].alias(c) for c in ("string", "start", "end", "type")])).alias("entities"),
+        F.transform(F.filter("_both", lambda e: e["start"] < 0), lambda e: e["old"]).alias("dropped"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
-from ..operators.spans import (exact_span_scores, flat_spans, locate_mentions as find_mentions,
+from ..operators.spans import (clean_documents, exact_span_scores, flat_spans, locate_mentions as find_mentions,
                                merge_adjacent, span_checks, token_tags)
 from ..session import work_dir
 from ..sources.tables import read_table
@@ -105,3 +105,15 @@ def entity_scores(spark: SparkSession, base: str) -> DataFrame:
     that copy the gold spans with a seeded one-character shift of some."""
     gold = gold_spans(_docs(spark, base))
     return exact_span_scores(gold, shifted_predictions(gold), [KEY, "start", "end", "type"])
+
+
+def clean_transcripts(spark: SparkSession, base: str) -> DataFrame:
+    """Transcripts as plain ASCII words, with every annotated span moved along.
+
+    Entities left without a place in the clean text are written, with their transcript, to a quarantine folder.
+    """
+    folder = work_dir(spark, "clean_transcripts")
+    clean_documents(_docs(spark, base), KEY, "text", "spans").write.parquet(os.path.join(folder, "documents"))
+    done = spark.read.parquet(os.path.join(folder, "documents"))
+    done.where(F.size("dropped") > 0).select(KEY, "text", "dropped").write.parquet(os.path.join(folder, "quarantine"))
+    return done.select(KEY, "text", "entities")
