@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.shop import INTERACTION_COLUMNS, enrich, tidy
+from ..session import checkpoint_root
 from ..sources.schemas import SHOP_EVENTS
 
 VALID_EVENTS = ["pageView", "addToCart", "buy"]
@@ -33,6 +34,11 @@ def start_enrich_stream(spark: SparkSession, landing: str, users: DataFrame, ite
 
 def stream_enrich_events(spark: SparkSession, landing: str, users: DataFrame, items: DataFrame, out: str,
                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over every file now in ``landing`` and return the table."""
+    """Run the stream over every file now in ``landing`` and return the table.
+
+    The profiles are computed once, before the first file, and not again for every micro-batch.
+    """
+    checkpoint_root(spark)
+    users, items = users.checkpoint(), items.checkpoint()
     start_enrich_stream(spark, landing, users, items, out, checkpoint, files_per_batch).awaitTermination()
     return spark.read.parquet(out)
