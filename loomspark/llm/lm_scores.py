@@ -72,15 +72,29 @@ def vocabulary(docs: DataFrame) -> np.ndarray:
     return symbol
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log probability of every 4-gram's last symbol, each order smoothed by the one below (Witten-Bell)."""
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        n = counts.reshape(-1, SYMBOLS ** order).sum(0).reshape(-1, SYMBOLS).astype(np.float64)
-        kinds = np.maximum((n > 0).sum(1, keepdims=True), 1)
-        below = np.tile(lower.reshape(-1, SYMBOLS), (len(n) * SYMBOLS // lower.size, 1))
-        lower = ((n + kinds * below) / (n.sum(1, keepdims=True) + kinds)).ravel()
-    return np.log(lower)
+def smooth(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Probability of every gram's last symbol, smoothed by the order below (Witten-Bell)."""
+    n = counts.reshape(-1, SYMBOLS)
+    kinds = np.maximum((n > 0).sum(1, keepdims=True), 1)
+    return ((n + kinds * np.resize(below, n.shape)) / (n.sum(1, keepdims=True) + kinds)).ravel()
+
+
+def log_ratios(gram: np.ndarray, background: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log of background over target probability for all 4-grams, from the counts of those seen, in ascending order.
+
+    The highest order is worked out for one first symbol at a time, so only the result has the size of the whole table.
+    """
+    block = SYMBOLS ** (ORDER - 1)
+    edges = np.searchsorted(gram, np.arange(SYMBOLS + 1) * block)
+    out = np.zeros(SYMBOLS ** ORDER, np.float32)
+    for counts, sign in ((background, 1), (target, -1)):
+        below = np.full(SYMBOLS, 1 / SYMBOLS)
+        for order in range(1, ORDER):
+            below = smooth(np.bincount(gram % SYMBOLS ** order, counts, SYMBOLS ** order), below)
+        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+            seen = np.bincount(gram[a:b] - i * block, counts[a:b], block)
+            out[i * block:(i + 1) * block] += sign * np.log(smooth(seen, below))
+    return out
 
 
 def loss_differences(docs: DataFrame, is_target: str, symbol: np.ndarray) -> np.ndarray:
@@ -104,12 +118,10 @@ def loss_differences(docs: DataFrame, is_target: str, symbol: np.ndarray) -> np.
 
     table = (docs.select("text", F.coalesce(is_target, F.lit(False)).alias("good"))
              .mapInArrow(count, "gram long, n long, n_target long")
-             .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())
-    background, target = np.zeros(SYMBOLS ** ORDER), np.zeros(SYMBOLS ** ORDER)
-    background[table["gram"]], target[table["gram"]] = table["n"], table["n_target"]
-    if not target.any():
+             .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas().sort_values("gram"))
+    if not table["n_target"].any():
         return np.zeros(SYMBOLS ** ORDER, np.float32)
-    return (log_probabilities(background) - log_probabilities(target)).astype(np.float32)
+    return log_ratios(*[table[c].to_numpy(np.int64) for c in ("gram", "n", "n_target")])
 
 
 def score(docs: DataFrame, differences: np.ndarray, symbol: np.ndarray) -> DataFrame:
