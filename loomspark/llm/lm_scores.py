@@ -148,4 +148,5 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base).select("doc_id", "text")
     good = read_table(spark, base, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
     symbol = vocabulary(docs)
-    return score(docs, loss_differences(docs.join(good, "doc_id", "left"), "good", symbol), symbol)
+    marked = docs.join(good.hint("merge"), "doc_id", "left")  # labels grow with the documents, so they are never broadcast
+    return score(docs, loss_differences(marked, "good", symbol), symbol)
