@@ -20,6 +20,7 @@ from ..functions.hashing import unit_hash
 from ..functions.order_stats import prefix_sums, with_positions
 from ..operators.histories import trailing_history
 from ..session import work_dir
+from ..sources.review_lines import parse_review_lines
 from ..sources.tables import read_table
 
 SEED = 42
@@ -36,6 +37,20 @@ HISTORY_BUCKET = 90 * DAY
 REVIEW_COLS = ["reviewerID", "asin", "unixReviewTime", "overall", "summary", "reviewText"]
 
 
+def ingest_review_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean reviews from delivered lines; rejected lines are set aside with their reason.
+
+    One pass writes both, as ``status=valid`` and ``status=rejected`` below ``out``; headers are in neither.
+    """
+    out = out or work_dir(spark, "review-lines")
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
+    parsed = parse_review_lines(read_table(spark, base, "delivered_lines")).where("reason IS NULL OR reason <> 'header'")
+    table = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).withColumn("status", status)
+    table.write.partitionBy("status").parquet(out)
+    return spark.read.schema(table.schema).parquet(out).where("status = 'valid'").select(
+        "source_file", "line_no", "reviewerID", "asin", "overall", "unixReviewTime", "summary")
+
+
 def _reviews(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "reviews").select(*REVIEW_COLS).dropDuplicates()
 
