@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.classes import class_probabilities, curve_areas, curve_points, weighted_f1
+from ..operators.intent_model import IntentModel, rejection_threshold
 from ..operators.text import expand_contractions
 from ..session import work_dir
 from ..sources.tables import read_table
@@ -20,12 +21,15 @@ SIGNATURE = r"(?s)Sent from.*?([.!?][ \t\r\n]|\z)"  # up to the end of its sente
 IN_SCOPE_FLOOR = 0.95  # share of the best in-scope accuracy that a threshold must keep
 
 
+def _clean_words() -> Column:
+    """The words of ``text`` without signature, contractions and capitals; null for a null text."""
+    words = F.filter(F.split(F.regexp_replace("text", SIGNATURE, " "), r"[ \t\r\n]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.lower(expand_contractions(w)))
+
+
 def clean_utterances(spark: SparkSession, base: str) -> DataFrame:
     """Messages without signatures, contractions, capitals and stray white space; null stays null."""
-    text = F.regexp_replace("text", SIGNATURE, " ")
-    words = F.filter(F.split(text, r"[ \t\r\n]+"), lambda w: w != "")
-    clean = F.array_join(F.transform(words, lambda w: F.lower(expand_contractions(w))), " ")
-    return read_table(spark, base, "utterances").select("utterance_id", clean.alias("clean_text"))
+    return read_table(spark, base, "utterances").select("utterance_id", F.array_join(_clean_words(), " ").alias("clean_text"))
 
 
 def _scored(spark: SparkSession, base: str) -> DataFrame:
@@ -94,3 +98,30 @@ def reject_threshold(spark: SparkSession, base: str) -> DataFrame:
     choice = sweep.where(good).agg(F.max_by("i", F.struct(F.coalesce("out_scope_acc", F.lit(0.0)), -F.col("i"))).alias("choice"))
     return sweep.crossJoin(choice).select((F.col("i") / 100).alias("threshold"), "acc", "in_scope_acc", "out_scope_acc",
                                           (F.col("i") == F.col("choice")).alias("chosen"))
+
+
+def intent_detector(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Learn intents from the training messages and classify the test messages, or answer 'out of scope'.
+
+    Below ``out`` lie the fitted ``model``, its ``threshold`` with the class names, all ``answers`` and the
+    ``misclassified`` messages.  Without two intents to learn from, every answer is 'out of scope'.
+    """
+    out = out or work_dir(spark, "intent-detector")
+    none = F.array().cast("array<string>")
+    rows = read_table(spark, base, "utterances").select(
+        "utterance_id", "text", "intent", "sample", F.coalesce(F.transform(_clean_words(), F.lower), none).alias("words"))
+    rows.where("sample = 'train' AND intent IS NOT NULL AND size(words) > 0").select("intent", "words").write.parquet(f"{out}/training")
+    training = spark.read.parquet(f"{out}/training")
+    test = rows.where("sample = 'test'")
+    if training.select("intent").distinct().count() < 2:
+        answers = test.withColumns({"predicted": F.lit(OUT_OF_SCOPE), "confidence": F.lit(0.0)})
+    else:
+        model, threshold = IntentModel.fit(training), rejection_threshold(training)
+        model.stages.save(f"{out}/model")
+        spark.createDataFrame([(threshold, model.names)], "threshold double, intents array<string>").write.parquet(f"{out}/threshold")
+        answers = model.score(test).withColumn(
+            "predicted", F.when(F.col("confidence") >= threshold, F.col("best")).otherwise(OUT_OF_SCOPE))
+    answers.select("utterance_id", "text", "intent", "predicted", "confidence").write.parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    answers.where(~F.col("predicted").eqNullSafe(F.col("intent"))).write.parquet(f"{out}/misclassified")
+    return answers.select("utterance_id", "predicted", "confidence")
