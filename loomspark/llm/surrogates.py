@@ -42,8 +42,8 @@ SYLLABLES = {"latin": [a + b for a in "bdfgklmnprstvz" for b in "aeiou"],
 NAME = r"\p{Lu}[\p{L}'’-]+"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*\.)+[A-Za-z]{2,24}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
-              r"|(?<=(?:password|passwd|secret|token|api_key)[=:])[\w/+.-]{6,128}",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
+              r"|(?<=(?:password|passwd|secret|token|api_key)[=:])[\w/+.-]{6,}+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
@@ -132,8 +132,10 @@ def _phone(m: Column, key: Column) -> Column:
 
 
 def _secret(m: Column, key: Column) -> Column:
-    digest = F.concat(*[F.sha2(F.concat_ws("|", key, F.lit(str(i)), m), 256) for i in (0, 1)])
-    stream = F.concat(F.regexp_extract(m, "^AKIA", 0), F.left(digest, F.length(m)))
+    blocks = F.sequence(F.lit(0), F.floor(F.length(m) / 64).cast("int"))
+    digests = _let(F.sha2(F.concat_ws("|", key, m), 256), lambda seed: F.array_join(
+        F.transform(blocks, lambda i: F.sha2(F.concat_ws("|", key, i.cast("string"), seed), 256)), ""))
+    stream = F.concat(F.regexp_extract(m, "^AKIA", 0), digests)
     return F.left(F.when(m == F.upper(m), F.upper(stream)).otherwise(stream), F.length(m))
 
 

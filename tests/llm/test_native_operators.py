@@ -84,6 +84,14 @@ def test_surrogates_keep_type_and_identity(spark, docs, empty):
     assert surrogates.anonymize(empty, "k").count() == 0
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    token, digits = "aZ9-" * 200 + "end", "0123456789abcdef" * 20  # made up for this test
+    df = spark.createDataFrame([(f"token={token} and {digits} here",)], "text string")
+    got = re.fullmatch(r"token=(\S+) and ([0-9a-f]+) here", surrogates.anonymize(df, "k").first().text)
+    assert [len(x) for x in got.groups()] == [len(token), len(digits)]
+    assert token[-20:] not in got[1] and digits[-16:] not in got[2] and len({got[2][i:i + 64] for i in range(0, 320, 64)}) == 5
+
+
 def test_numbers_of_one_length_stay_distinct(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert df.select(surrogates._digits(F.col("d"), F.lit("k")).alias("x")).distinct().count() == 1000
