@@ -7,7 +7,8 @@ depend only on a secret key and the entity, so an entity has the same one wherev
 * Numbers go through a keyed permutation of all numbers of their length (a Feistel network),
   so two numbers never share a replacement.  Punctuation, country code and a valid card's
   check digit are kept valid.
-* Persons keep title, gender and script; names and e-mail addresses are built from a digest.
+* Persons keep title, gender and script.  The whole run of name words after a title is replaced,
+  initials and particles included; its last word is the surname.  Names and e-mail addresses are built from a digest.
 * ``collisions`` then compares all distinct entities of the corpus: where two would share a
   replacement, or one equals a real entity, the later one gets another draw.
 
@@ -39,7 +40,11 @@ FIRST_NAMES = {
 SYLLABLES = {"latin": [a + b for a in "bdfgklmnprstvz" for b in "aeiou"],
              "cyrillic": [a + b for a in "бвгдклмнпрст" for b in "аеиоу"]}
 
+TITLES = r"(?:(?:" + "|".join(MALE + FEMALE + NEUTRAL) + r")\.? )+"
 NAME = r"\p{Lu}[\p{L}'’-]+"
+PARTICLE = r"(?:(?:van|von|vom|der|den|de|del|della|di|da|das|do|dos|du|des|la|las|los|le|ten|ter|zu|zum|zur|af|av|bin|ibn|al|el|y|e) |[dl]['’])"
+#: a name word with the particles and initials before it
+NAME_PART = r"(?:" + PARTICLE + r"|\p{Lu}(?:\. ?| ))*+" + NAME
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*\.)+[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
@@ -48,13 +53,13 @@ PATTERNS = {
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
              r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[-.]\d{3}[-.]\d{4}(?!\d)",
-    "person": r"(?<!\p{L})(?:" + "|".join(MALE + FEMALE + NEUTRAL) + r")\.? " + NAME + r"(?: " + NAME + r")?",
+    "person": r"(?<!\p{L})" + TITLES + NAME_PART + r"(?: " + NAME_PART + r")*",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 TITLE_START = "".join(sorted({t[0] for t in MALE + FEMALE + NEUTRAL}))
 #: what every text with an entity holds; tested first, as most texts have none
 HINT = (r"[0-9@]|(?:password|passwd|secret|token|api_key)[=:]|[" + TITLE_START + r"](?<!\p{L}.)(?:"
-        + "|".join(t[1:] for t in MALE + FEMALE + NEUTRAL) + r")\.? \p{Lu}")
+        + "|".join(t[1:] for t in MALE + FEMALE + NEUTRAL) + r")\.? " + PARTICLE + r"*\p{Lu}")
 
 
 def _let(value: Column, body) -> Column:
@@ -139,20 +144,38 @@ def _secret(m: Column, key: Column) -> Column:
     return F.left(F.when(m == F.upper(m), F.upper(stream)).otherwise(stream), F.length(m))
 
 
+def _title(m: Column) -> Column:
+    """All titles before a name, with the space after them."""
+    return F.regexp_extract(m, "^" + TITLES, 0)
+
+
+def _names(m: Column) -> Column:
+    """Given names, initials and, last, the surname of a person, without title and particles."""
+    plain = F.regexp_replace(F.substr(m, F.length(_title(m)) + 1), r"(?<![^ .])" + PARTICLE, "")
+    return F.filter(F.split(plain, r" |(?<=\.)"), lambda x: x != "")
+
+
+def _gender(m: Column) -> Column:
+    titles = F.split(F.regexp_replace(_title(m), r"\.", ""), " ")
+    of = lambda words: F.arrays_overlap(titles, F.array(*[F.lit(x) for x in words]))
+    return F.when(of(MALE), "m").when(of(FEMALE), "f").otherwise("n")
+
+
 def _person(m: Column, key: Column) -> Column:
-    title = F.regexp_extract(m, r"^\S+", 0)
-    plain = F.regexp_replace(title, r"\.", "")
-    names = F.split(F.substr(m, F.length(title) + 2), " ")
-    last = F.element_at(names, -1)
-
-    def build(script: str) -> Column:
-        first = lambda gender: F.get(F.array(*[F.lit(x) for x in FIRST_NAMES[script, gender]]), F.pmod(
-            _number(key, F.lit("first"), F.get(names, F.lit(0)), last), F.lit(len(FIRST_NAMES[script, gender]))).cast("int"))
-        given = F.when(plain.isin(MALE), first("m")).when(plain.isin(FEMALE), first("f")).otherwise(first("n"))
-        return F.concat_ws(" ", title, F.when(F.size(names) > 1, given),
-                           F.initcap(_word(_number(key, F.lit("last"), last), script, 4)))
-
-    return F.when(last.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+    def named(names: Column) -> Column:
+        last = F.element_at(names, -1)
+        given = F.array_join(F.slice(names, F.lit(1), F.size(names) - 1), " ")
+
+        def build(script: str) -> Column:
+            first = lambda gender: F.get(F.array(*[F.lit(x) for x in FIRST_NAMES[script, gender]]), F.pmod(
+                _number(key, F.lit("first"), given, last), F.lit(len(FIRST_NAMES[script, gender]))).cast("int"))
+            drawn = F.when(_gender(m) == "m", first("m")).when(_gender(m) == "f", first("f")).otherwise(first("n"))
+            return F.concat(_title(m), F.when(F.size(names) > 1, F.concat(drawn, F.lit(" "))).otherwise(""),
+                            F.initcap(_word(_number(key, F.lit("last"), last), script, 4)))
+
+        return F.when(last.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+
+    return _let(_names(m), named)
 
 
 MAKERS = {"email": _email, "secret": _secret, "ip": _ip, "card": _card, "phone": _phone, "person": _person}

@@ -92,6 +92,17 @@ def test_long_secrets_are_replaced_whole(spark):
     assert token[-20:] not in got[1] and digits[-16:] not in got[2] and len({got[2][i:i + 64] for i in range(0, 320, 64)}) == 5
 
 
+def test_whole_names_are_replaced(spark):
+    names = ["Frau Anna Maria Schmidt", "Dr John F. Kennedy", "Mr J.R.R. Tolkien", "Herr Ludwig van der Rohe", "Frau von Stein",
+             "Herr Prof. Dr. Hans Peter Meier", "Mme Jeanne d'Arc", "Mr Kennedy"]  # made up for this test
+    df = spark.createDataFrame([(i, f"then {x} came. Next") for i, x in enumerate(names)], "i int, text string")
+    out = [r.text for r in surrogates.anonymize(df, "k", count="n").orderBy("i").collect()]
+    for name, text in zip(names, out):
+        words = set(re.findall(r"\w{2,}", name)) - {*surrogates.MALE, *surrogates.FEMALE, *surrogates.NEUTRAL}
+        assert not words & set(re.findall(r"\w+", text)) and re.fullmatch(r"then (\w+\.? ){1,3}(\w+ )?\w+ came\. Next", text)
+    assert out[1].split()[-3] == out[7].split()[-3]
+
+
 def test_numbers_of_one_length_stay_distinct(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert df.select(surrogates._digits(F.col("d"), F.lit("k")).alias("x")).distinct().count() == 1000
