@@ -43,12 +43,46 @@ def test_scores_tell_held_out_texts_apart(spark, docs, empty):
     ship_package(spark)
     rows = [(i, ("abc abd " if i % 2 else "xyz xzy ") * (5 + i % 9), i % 2 == 1 and i < 50) for i in range(100)]
     train = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
-    symbol = lm_scores.vocabulary(train)
-    got = {r.doc_id: r.score for r in lm_scores.score(train, lm_scores.loss_differences(train, "good", symbol), symbol).collect()}
+    got = {r.doc_id: r.score for r in lm_scores.score(train, "good").collect()}
     assert max(got[i] for i in range(51, 100, 2)) < min(got[i] for i in range(50, 100, 2))
-    odd = lm_scores.score(docs, lm_scores.loss_differences(docs.withColumn("good", F.lit(None).cast("boolean")), "good", symbol), symbol)
-    assert all(r.score is None if r.n_chars == 0 else r.score == 0 for r in odd.collect())
-    assert lm_scores.vocabulary(empty).max() == 0
+    unlabelled = lambda df: df.withColumn("good", F.lit(None).cast("boolean"))
+    odd = lm_scores.score(unlabelled(docs), "good").collect()
+    assert len(odd) == docs.count() and all(r.score is None if r.n_chars == 0 else r.score == 0 for r in odd)
+    assert lm_scores.score(unlabelled(empty), "good").count() == 0
+
+
+def plain_scores(texts, good):
+    """Smoothed 4-gram models with dictionaries."""
+    units = [[0, 0, 0, *np.frombuffer(t.lower().encode("utf-16-le"), np.uint16).tolist()] for t in texts]
+    seen = [[collections.Counter(tuple(u[i - k:i + 1]) for u, g in zip(units, good) if g or not only for i in range(3, len(u)))
+             for k in range(4)] for only in (False, True)]
+    after = [[collections.defaultdict(list) for _ in range(4)] for _ in seen]
+    for model, orders in zip(after, seen):
+        for contexts, counts in zip(model, orders):
+            for gram, n in counts.items():
+                contexts[gram[:-1]].append(n)
+
+    def chance(model, gram):
+        n = after[model][len(gram) - 1].get(gram[:-1], [])
+        below = chance(model, gram[1:]) if len(gram) > 1 else 1 / len(seen[0][0])
+        return (seen[model][len(gram) - 1][gram] + max(len(n), 1) * below) / (sum(n) + max(len(n), 1))
+
+    return [sum(math.log(chance(0, tuple(u[i - 3:i + 1])) / chance(1, tuple(u[i - 3:i + 1]))) for i in range(3, len(u))) / len(t)
+            for t, u in zip(texts, units)]
+
+
+@pytest.mark.parametrize("size", [1 << 21, 300])
+def test_scores_know_every_script(spark, size, monkeypatch):
+    monkeypatch.setattr(lm_scores, "BLOCK_BYTES", size)
+    ship_package(spark)
+    latin = ["".join(chr(97 + (i * j) % 26) + chr(0xE0 + (i + j) % 31) + chr(48 + j % 10) for j in range(60)) for i in range(30)]
+    other = [w * (3 + i) for i in range(4) for w in ("мир труд май ", "зло ночь лёд ", "漢字仮名 ", "😀🎈 ")]
+    texts = latin + other
+    good = [i % 2 == 0 for i in range(30)] + [i < 8 and i % 4 == 0 for i in range(16)]
+    rows = spark.createDataFrame(list(zip(range(len(texts)), texts, good)), "doc_id long, text string, good boolean").repartition(3)
+    got = {r.doc_id: r.score for r in lm_scores.score(rows, "good").collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, good))
+    assert max(got[30 + i] for i in (8, 12)) < min(got[30 + i] for i in (9, 13)) - 1
 
 
 def plain_classes(texts):
