@@ -12,7 +12,7 @@
 
 Copies of one text are represented by one of them until the end.  Large groups are cut into
 blocks: every block meets the group's pivot first, then all texts still apart from the
-pivot's class meet every block, so no link is lost.  Null and empty texts count as copies of
+pivot's class meet every block, so no link is lost.  A task holds two blocks at most.  Null and empty texts count as copies of
 the empty text.  Texts are told apart by their digest, so ids may repeat.  An empty table gives an empty result.
 """
 
@@ -186,10 +186,10 @@ def components(members: DataFrame) -> DataFrame:
             return labels
 
 
-def _linked(texts: pa.Array, asked: np.ndarray, idf: Idf) -> np.ndarray:
+def _linked(texts: pa.Array, asked: np.ndarray, idf: Idf, only_asked: bool) -> np.ndarray:
     """A label per text, equal for those linked; ``asked`` marks texts that must meet all others.
 
-    Besides them, every text outside the largest class so far meets all others, so classes are final.
+    Unless ``only_asked``, every text outside the largest class so far meets all others too, so classes are final.
     """
     data, ends = sh.utf8(texts)
     value, doc, weight = weighted(data, ends, idf)
@@ -200,7 +200,7 @@ def _linked(texts: pa.Array, asked: np.ndarray, idf: Idf) -> np.ndarray:
     label, vector, met = np.arange(n), np.zeros(int(value.max()) + 1 if len(value) else 0), np.zeros(n, bool)
     while True:
         largest = np.bincount(label, minlength=n).argmax()
-        todo = np.flatnonzero(~met & (asked | (label != largest) | ~met.any()))
+        todo = np.flatnonzero(~met & (asked | (not only_asked) & ((label != largest) | ~met.any())))
         if not len(todo):
             return label
         i = todo[np.argmax(asked[todo])]
@@ -214,7 +214,7 @@ def _linked(texts: pa.Array, asked: np.ndarray, idf: Idf) -> np.ndarray:
         label[np.isin(label, label[near])] = label[i]
 
 
-def _compare(groups: DataFrame, idf: Idf) -> DataFrame:
+def _compare(groups: DataFrame, idf: Idf, only_asked: bool = False) -> DataFrame:
     """Members (``id``, ``key``) of the classes found in each ``task`` of (``group``, ``id``, ``asked``, ``text``)."""
     shared = groups.sparkSession.sparkContext.broadcast(idf)
 
@@ -225,13 +225,29 @@ def _compare(groups: DataFrame, idf: Idf) -> DataFrame:
         task = table["task"][0].as_py()
         order = np.argsort(group, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            label = _linked(texts.take(pa.array(part)), asked[part], shared.value)
+            label = _linked(texts.take(pa.array(part)), asked[part], shared.value, only_asked)
             key[part] = [f"{task}/{i}" for i in ids[part][label]]
         return pa.table({"id": ids, "key": pa.array(key, pa.string())})
 
     return groups.groupBy("task").applyInArrow(run, "id long, key string")
 
 
+def _block_pairs(texts: DataFrame, apart: DataFrame) -> DataFrame:
+    """Tasks in which the texts of ``apart`` (``id``, ``group``) meet all texts of their group, one for two blocks.
+
+    The first blocks of a group hold the texts apart, the others the rest; two of the others never meet.
+    """
+    sizes = apart.groupBy("group").agg(F.count(F.lit(1)).alias("n_apart"))
+    marked = texts.join(sizes, "group").join(apart.select("id", F.lit(True).alias("apart")), "id", "left")
+    first, rest = F.ceil(F.col("n_apart") / BLOCK), F.ceil((F.col("n") - F.col("n_apart")) / BLOCK)
+    deal = lambda blocks: F.pmod(F.xxhash64("id"), blocks)
+    marked = marked.withColumn("block", F.when(F.col("apart"), deal(first)).otherwise(first + deal(rest)))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("apart"), first + rest).otherwise(first) - 1)
+    return marked.select("group", "id", "text", "block", F.explode(others).alias("other")).select(
+        "group", "id", "text", (F.col("block") <= F.col("other")).alias("asked"),
+        F.concat_ws(":", "group", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+
+
 def near_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``id``, ``class_id`` (smallest ``doc_id`` of the class), its number of different texts, ``kept``.
 
@@ -263,9 +279,9 @@ def near_classes(docs: DataFrame) -> DataFrame:
         labels = components(found.join(large, "id", "left_semi"))
         apart = labels.join(large, "id").join(
             labels.select(F.col("id").alias("group"), F.col("label").alias("main")), "group").where("label != main")
-        apart = saved(apart.select("id", F.lit(True).alias("apart")), "near-apart")
-        texts = texts.where(f"n > {BLOCK}").join(apart, "id", "left").withColumn("apart", F.coalesce("apart", F.lit(False)))
-        found = found.unionByName(saved(_compare(deal(F.col("apart")), idf), "near-links"))
+        apart = saved(apart.select("id", "group"), "near-apart")
+        pairs = _block_pairs(texts.where(f"n > {BLOCK}"), apart)
+        found = found.unionByName(saved(_compare(pairs, idf, only_asked=True), "near-links"))
     classes = components(found)
     texts = one.select("id", "doc_id").join(classes, "id", "left").withColumn("label", F.coalesce("label", "id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no"), "doc_id", "id")).alias("first")

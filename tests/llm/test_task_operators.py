@@ -114,6 +114,25 @@ def test_near_classes(spark, docs, texts, empty, block, monkeypatch):
         assert near_dedup.near_classes(empty).count() == 0
 
 
+def test_a_large_group_is_compared_in_small_tasks(spark, monkeypatch):
+    """Texts on one template share bands, but few are alike enough for a class."""
+    own = lambda i, n: " ".join(hashlib.md5(f"{i}/{j}".encode()).hexdigest()[:6] for j in range(n))
+    texts = [own("template", 120) + " " + own(i // 2 if i < 20 else i, 18) + " " + own(-i - 1, 2) for i in range(150)]
+    sizes, compare = [], near_dedup._compare
+
+    def watched(groups, *args, **options):
+        sizes.append(groups.groupBy("task").count().agg(F.max("count")).first()[0])
+        return compare(groups, *args, **options)
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    got = collections.defaultdict(set)
+    for r in near_dedup.near_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        got[r.class_id].add(r.doc_id)
+    assert {tuple(sorted(v)) for v in got.values()} == plain_classes(texts)
+    assert len(sizes) == 2 and max(sizes) <= 50 and len(got) > 100
+
+
 @pytest.mark.parametrize("ids", [[], [5], [7] * 9000, list(range(65536)), (np.random.default_rng(1).zipf(1.4, 20_001) % 49_000).tolist()])
 def test_ids_survive_coding(ids):
     assert token_files.decompress(token_files.compress(np.array(ids, int))).tolist() == ids
