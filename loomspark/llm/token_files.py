@@ -236,7 +236,6 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
         part, number, first = TaskContext.get().partitionId(), 0, 0
         names, sizes, held, n_bytes = [], [], [], 0
 
