@@ -99,7 +99,7 @@ def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def encoded(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all words, the offsets between words, and which words their tokens give back."""
-    ids = vocabulary.encode(words.to_pylist())
+    ids = vocabulary.encode(words.to_numpy(zero_copy_only=False).tolist())
     edges = np.r_[0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))]
     flat = np.fromiter(chain.from_iterable(ids), np.int64, edges[-1])
     size = vocabulary.size[flat]

@@ -40,6 +40,7 @@ UNIT = 16             # the order-0 frequencies add up to 1 << UNIT
 TOTAL = UNIT + 12     # all weights add up to 1 << TOTAL
 RECORD_BYTES = 16 << 20
 CACHED_WORDS = 400_000
+MARK = "\x01"          # a word that texts hardly ever hold
 U64 = np.uint64
 
 
@@ -200,6 +201,23 @@ def decompress(payload: bytes) -> np.ndarray:
 _WORDS: dict[str, bytes] = {}  # ids of the words this worker has met, as little-endian unsigned 16-bit integers
 
 
+def encode_words(words: list[str], tokenizer) -> list[bytes]:
+    """Ids of each word, as little-endian unsigned 16-bit integers.
+
+    Many words are encoded in one string, with ``MARK`` between them, as every call has its cost.
+    """
+    mark, = tokenizer.encode(MARK, add_special_tokens=False).ids
+    clash = [i for i, w in enumerate(words) if MARK in w]
+    plain = [w for w in words if MARK not in w] if clash else words
+    lines = [f" {MARK} ".join(plain[i:i + 256]) + f" {MARK}" for i in range(0, len(plain), 256)]
+    ids = np.array([i for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], "<u2")
+    ends, data = (np.flatnonzero(ids == mark) * 2).tolist(), ids.tobytes()
+    out = [data[a:b] for a, b in zip([0, *[end + 2 for end in ends]], ends)]
+    for i in clash:  # in ascending order, so every word gets its own place
+        out.insert(i, np.array(tokenizer.encode(words[i], add_special_tokens=False).ids, "<u2").tobytes())
+    return out
+
+
 def encode_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, and their number per text.
 
@@ -208,14 +226,14 @@ def encode_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     counts = np.diff(words.offsets.to_numpy())
     coded = words.flatten().dictionary_encode()
-    names = coded.dictionary.to_pylist()
+    names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     new = [w for w in names if w not in _WORDS]
     if len(_WORDS) + len(new) > CACHED_WORDS:
         _WORDS.clear()
         new = names
     for i in range(0, len(new), 50_000):
         some = new[i:i + 50_000]
-        _WORDS.update(zip(some, [np.array(e.ids, "<u2").tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
+        _WORDS.update(zip(some, encode_words(some, tokenizer)))
     pieces = [_WORDS[w] for w in names]
     size = np.array([len(p) // 2 for p in pieces], np.int64)
     flat, start = np.frombuffer(b"".join(pieces), "<u2"), np.r_[0, np.cumsum(size)]

@@ -1,10 +1,8 @@
-"""Trailing histories per key without gathering a busy key into one task.
+"""Histories per key: the last few values before a row, or before any time, of the same key.
 
-``trailing_history`` gives each row the values of up to ``n`` rows of the same
-key strictly before it in a total order whose first part is a time column.  Rows
-are windowed inside (key, time bucket); what a bucket needs from the past, the
-last ``n`` values before it, is assembled from the per-(key, bucket) tails of at
-most ``n`` earlier non-empty buckets, a table bounded by keys x buckets x n.
+Rows are numbered within their key by a distributed sort and cut into spans of equal length, so a
+key with a third of all rows is spread over many tasks.  Every span also gets the last rows of the
+one before it, which is all that its first rows look back on.
 """
 
 from __future__ import annotations
@@ -12,25 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.order_stats import with_positions
+from .sensors import asof_latest
 
-def trailing_history(df: DataFrame, key: str, order: list[str], value: str, n: int, width: int,
-                     out: str) -> DataFrame:
-    """Add ``out``: array of ``value`` of the previous ``n`` rows of ``key``,
-    oldest first.  ``order[0]`` must be numeric time; ``width`` is the bucket
-    width in its units."""
-    d = df.withColumn("_b", F.floor(F.col(order[0]) / F.lit(width)).cast("long"))
-    w = Window.partitionBy(key, "_b").orderBy(*order)
-    d = (d.withColumn("_h", F.collect_list(value).over(w.rowsBetween(-n, -1)))
-          .withColumn("_i", F.row_number().over(w)))
-    wd = Window.partitionBy(key, "_b").orderBy(*[F.col(c).desc() for c in order])
-    tail = (d.withColumn("_j", F.row_number().over(wd)).where(F.col("_j") <= n)
-             .groupBy(key, "_b")
-             .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-                  .alias("_t")))
-    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(-n, -1)
-    carry = (tail.withColumn("_c", F.flatten(F.collect_list(F.transform("_t", lambda s: s["_v"])).over(wb)))
-                 .select(key, "_b", F.slice("_c", F.greatest(F.size("_c") - n + 1, F.lit(1)), n).alias("_c")))
-    j = d.join(carry, [key, "_b"], "left")
-    full = F.concat(F.coalesce(F.col("_c"), F.array().cast(j.schema["_h"].dataType)), F.col("_h"))
-    hist = F.slice(full, F.greatest(F.size(full) - n + 1, F.lit(1)), n)
-    return j.withColumn(out, hist).drop("_b", "_h", "_i", "_c")
+SPAN = 10_000
+
+
+def trailing_history(df: DataFrame, key: str, order: list[str], value: str, n: int, out: str,
+                     inclusive: bool = False) -> DataFrame:
+    """Add ``out``: array of ``value`` of the previous ``n`` rows of ``key`` in ``order``, oldest first.
+
+    With ``inclusive``, the row itself is the last of them.  ``_place`` is the row's number within its key.
+    """
+    rows = with_positions(df, [key], order, "_place")
+    span = F.floor(F.col("_place") / SPAN)
+    leads = F.col("_place") % SPAN >= SPAN - n
+    rows = rows.withColumn("_span", F.explode(F.when(leads, F.array(span, span + 1)).otherwise(F.array(span))))
+    window = Window.partitionBy(key, "_span").orderBy("_place").rowsBetween(1 - n if inclusive else -n, 0 if inclusive else -1)
+    return rows.withColumn(out, F.collect_list(value).over(window)).where(F.col("_span") == span).drop("_span")
+
+
+def history_at(probes: DataFrame, events: DataFrame, key: str, time: str, order: list[str], value: str, n: int,
+               width: int, out: str) -> DataFrame:
+    """Add ``out`` to ``probes``: ``value`` of the last ``n`` events of ``key`` at or before the probe's ``time``, oldest first.
+
+    ``order`` sorts the events and starts with ``time``; ``width`` is the length of the time buckets
+    that probes and events meet in.  Without such events the array is empty.
+    """
+    known = trailing_history(events.select(*dict.fromkeys([key, value, *order])), key, order, value, n, "_history", inclusive=True)
+    found = asof_latest(probes, known, key, time, ["_history"], ["_place"], width, prefix="_at_")
+    empty = F.array().cast(known.schema["_history"].dataType)
+    return found.withColumn(out, F.coalesce("_at__history", empty)).drop("_at__history", f"_at_{time}")

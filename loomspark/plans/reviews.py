@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
 from ..functions.order_stats import prefix_sums, with_positions
-from ..operators.histories import trailing_history
-from ..session import work_dir
+from ..operators.histories import history_at, trailing_history
+from ..session import checkpoint_root, work_dir
 from ..sources.review_lines import parse_review_lines
 from ..sources.tables import read_table
 
@@ -33,7 +33,8 @@ NEGATIVE_POWER = 0.75
 SUBSAMPLE_T = 1e-5
 USER_HISTORY, ITEM_HISTORY = 20, 30
 DAY = 86400
-HISTORY_BUCKET = 90 * DAY
+HISTORY_BUCKET = 90 * DAY  # time buckets in which candidates look up histories
+HISTORY_ORDER = ["unixReviewTime", "reviewerID", "asin", "_rid"]
 REVIEW_COLS = ["reviewerID", "asin", "unixReviewTime", "overall", "summary", "reviewText"]
 
 
@@ -145,7 +146,8 @@ def recency_split(enc: DataFrame, qsplit: DataFrame, fraction: float = REVIEW_HO
                   seed: int = SEED) -> DataFrame:
     """Per reviewer, the latest share of reviews on products with a test query
     become valid and test, the rest train; each row gets one query of its
-    product from the matching split.  Keeps ``_rid`` and ``tokens``."""
+    product from the matching split.  Keeps ``_rid``, but no texts or tokens."""
+    enc = enc.select("_rid", "reviewerID", "asin", "unixReviewTime", "overall")
     has_test = qsplit.where(F.col("split") == "test").select("asin").distinct().withColumn("_ht", F.lit(True))
     e = enc.join(has_test, "asin", "left").withColumn("_ht", F.coalesce("_ht", F.lit(False)))
     elig = e.where("_ht")
@@ -165,16 +167,21 @@ def recency_split(enc: DataFrame, qsplit: DataFrame, fraction: float = REVIEW_HO
     want = F.when(F.col("split") == "train", "train").otherwise("test")
     cand = rows.withColumn("_want", want).join(
         qsplit.withColumnRenamed("split", "_want"), ["asin", "_want"], "left")
-    drawn = cand.groupBy("_rid", "reviewerID", "asin", "unixReviewTime", "overall", "tokens", "split").agg(
+    drawn = cand.groupBy("_rid", "reviewerID", "asin", "unixReviewTime", "overall", "split").agg(
         F.min_by("query_id", unit_hash(seed, "_rid", "query_id")).alias("query_id"))
     return drawn
 
 
-def _split_rows(spark: SparkSession, base: str) -> DataFrame:
+def _split(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The split reviews, and all reviews with their tokens."""
     r = _reviews(spark, base)
     enc = encoded(r, vocabulary(r))
     qs = split_query_table(queries_of(read_table(spark, base, "product_meta"), r))
-    return recency_split(enc, qs)
+    return recency_split(enc, qs), enc
+
+
+def _split_rows(spark: SparkSession, base: str) -> DataFrame:
+    return _split(spark, base)[0]
 
 
 def split_by_recency(spark: SparkSession, base: str) -> DataFrame:
@@ -248,7 +255,8 @@ def thin_frequent_terms(train: DataFrame, t_share: float = SUBSAMPLE_T, seed: in
 
 def subsample_terms(spark: SparkSession, base: str) -> DataFrame:
     """Training reviews with frequent terms randomly thinned."""
-    train = _split_rows(spark, base).where(F.col("split") == "train")
+    rows, enc = _split(spark, base)
+    train = rows.where(F.col("split") == "train").join(enc.select("_rid", "tokens"), "_rid")
     return thin_frequent_terms(train).select("reviewerID", "asin", "unixReviewTime", "tokens")
 
 
@@ -273,24 +281,56 @@ def weighted_draws(draws: DataFrame, u: str, weights: DataFrame, item: str, weig
     return hit.withColumnRenamed(item, out).drop("_bk", "_x", "_lo", "_hi")
 
 
-def sample_negatives(spark: SparkSession, base: str, k: int = NEGATIVES, seed: int = SEED) -> DataFrame:
-    """Five products per training review, drawn with replacement in proportion
-    to (training reviews of the product) ** 0.75."""
-    train = _split_rows(spark, base).where(F.col("split") == "train").select(
-        "_rid", "reviewerID", "asin", "unixReviewTime")
+def negatives_for(train: DataFrame, k: int = NEGATIVES, seed: int = SEED) -> DataFrame:
+    """``k`` products (``negative_asin``) for each training review, drawn with replacement in
+    proportion to (training reviews of the product) ** 0.75."""
+    train = train.select("_rid", "reviewerID", "asin", "unixReviewTime")
     weights = train.groupBy("asin").agg(F.pow(F.count(F.lit(1)), NEGATIVE_POWER).alias("_w"))
     draws = train.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("draw")).withColumn(
         "_u", unit_hash(seed, "_rid", "draw"))
-    got = weighted_draws(draws, "_u", weights.withColumnRenamed("asin", "_item"), "_item", "_w", "negative_asin")
-    return got.select("reviewerID", "asin", "unixReviewTime", F.col("draw").cast("int"), "negative_asin")
+    return weighted_draws(draws, "_u", weights.withColumnRenamed("asin", "_item"), "_item", "_w", "negative_asin")
+
+
+def sample_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Five products that stand in as not bought, per training review."""
+    train = _split_rows(spark, base).where(F.col("split") == "train")
+    return negatives_for(train).select("reviewerID", "asin", "unixReviewTime", F.col("draw").cast("int"), "negative_asin")
+
+
+def examples_for(train: DataFrame, negatives: DataFrame) -> DataFrame:
+    """Ranking examples of all training reviews with a query: the reviewed product and its ``negatives``.
+
+    Each has the reviewer's and the candidate's training reviews before it.  Candidates that nobody had
+    reviewed drop out, and so do reviews left without their own product or without any negative.
+    """
+    own = trailing_history(train, "reviewerID", HISTORY_ORDER, "asin", USER_HISTORY, "user_history").drop("_place")
+    own = trailing_history(own, "asin", HISTORY_ORDER, "reviewerID", ITEM_HISTORY, "item_history").drop("_place")
+    own = own.where("query_id is not null and size(item_history) > 0").checkpoint()
+    probes = negatives.join(own.select("_rid"), "_rid", "left_semi").select(
+        F.col("negative_asin").alias("asin"), "unixReviewTime", "_rid", (F.col("draw") + 1).alias("draw"))
+    others = history_at(probes, train, "asin", "unixReviewTime", HISTORY_ORDER, "reviewerID", ITEM_HISTORY, HISTORY_BUCKET,
+                        "item_history").where(F.size("item_history") > 0).select(
+        "_rid", "draw", F.col("asin").alias("candidate_asin"), "item_history").checkpoint()
+    kept = own.join(others.select("_rid").distinct(), "_rid", "left_semi")
+    positive = ["_rid", "reviewerID", "asin", "unixReviewTime", "query_id", "user_history"]
+    rows = kept.select(*positive, F.lit(0).alias("draw"), F.col("asin").alias("candidate_asin"), "item_history").unionByName(
+        kept.select(*positive).join(others, "_rid"))
+    segments = F.concat(F.array(F.lit(0)), F.array_repeat(F.lit(1), F.size("user_history")), F.array_repeat(F.lit(2), F.size("item_history")))
+    return rows.select("reviewerID", "asin", "unixReviewTime", "query_id", F.col("draw").cast("int"), "candidate_asin",
+                       (F.col("draw") == 0).cast("int").alias("label"), "user_history", "item_history", segments.alias("segments"))
+
+
+def ranking_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Training examples of the product ranker, one row per reviewed product and sampled negative."""
+    checkpoint_root(spark)
+    train = _split_rows(spark, base).where(F.col("split") == "train").checkpoint()
+    return examples_for(train, negatives_for(train))
 
 
 def user_histories(spark: SparkSession, base: str) -> DataFrame:
     """Each review with the reviewer's previous 20 products and the product's
     previous 30 reviewers, oldest first."""
     e = _encoded(spark, base).select("_rid", "reviewerID", "asin", "unixReviewTime")
-    order = ["unixReviewTime", "reviewerID", "asin", "_rid"]
-    u = trailing_history(e, "reviewerID", order, "asin", USER_HISTORY, HISTORY_BUCKET, "user_history")
-    i = trailing_history(e, "asin", order, "reviewerID", ITEM_HISTORY, HISTORY_BUCKET, "item_history")
-    return u.join(i.select("_rid", "item_history"), "_rid").select(
-        "reviewerID", "asin", "unixReviewTime", "user_history", "item_history")
+    u = trailing_history(e, "reviewerID", HISTORY_ORDER, "asin", USER_HISTORY, "user_history")
+    i = trailing_history(u.drop("_place"), "asin", HISTORY_ORDER, "reviewerID", ITEM_HISTORY, "item_history")
+    return i.select("reviewerID", "asin", "unixReviewTime", "user_history", "item_history")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.order_stats import exact_quantiles, with_positions
 from ..functions.time import epoch_seconds, fractional_days
 from ..operators import profiles as P
+from ..operators.similarity import cosine_top_k
 from ..session import work_dir
 from ..sources.schemas import SHOP_EVENTS
 from ..sources.tables import read_table, table_path
@@ -361,15 +362,10 @@ def embedding_candidates(spark: SparkSession, base: str, k: int = 2) -> DataFram
         .select(F.col("value").alias("brand"), F.col("idx").alias("bidx"))
     corpus = brands.join(bid, "brand")
     users = vecs.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), "vector")
-    top = cosine_top_k_brands(users, corpus, k)
+    top = cosine_top_k(users, corpus, "user_id", "bidx", "vector", k)
     return top.join(bid, "bidx").select("user_id", F.col("rank").cast("int"), "brand", "score")
 
 
-def cosine_top_k_brands(users: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    from ..operators.similarity import cosine_top_k
-    return cosine_top_k(users, corpus, "user_id", "bidx", "vector", k)
-
-
 PROPENSITY_FEATURES = (["price"] + [f"u_{c}" for c in USER_FEATURES] + [f"i_{c}" for c in ITEM_FEATURES]
                        + ["u_days_since_first", "i_days_since_first"])
 
