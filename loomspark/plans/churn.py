@@ -669,7 +669,12 @@ def score_bands(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ spending
 
 def spend_features(spark: SparkSession, base: str) -> DataFrame:
-    """Per member, purchases as known a week before the data end, and the amount spent in that week.
+    """Per member, purchases as known a week before the data end, and the amount spent in that week."""
+    return purchases(spark, base).drop("last_purchase")
+
+
+def purchases(spark: SparkSession, base: str) -> DataFrame:
+    """The features of ``spend_features`` and the time of the last purchase they cover.
 
     Totals, the last three weeks and the time before them come from one aggregate over the
     completed outbound transactions; members without a purchase before the last week are left out.
@@ -695,4 +700,4 @@ def spend_features(spark: SparkSession, base: str) -> DataFrame:
         (F.col("n_recent") / 3).alias("n_per_week"), (F.col("amount_recent") / 3).alias("amount_per_week"),
         or_zero("n_recent", "n").alias("n_share"), or_zero("amount_recent", "amount").alias("amount_share"),
         or_zero("amount", "n").alias("amount_per_txn"), or_zero("amount_recent", "n_recent").alias("amount_per_txn_recent"),
-        "next_week_amount")
+        "next_week_amount", F.col("_last").alias("last_purchase"))

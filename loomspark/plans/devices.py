@@ -8,15 +8,21 @@ bounded groups; the number of devices is what grows with the data.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.encoders import assign_folds
+from ..operators.evaluation import threshold_sweep
 from ..operators.survival import concordance, fit_cox
+from ..operators.trees import importance_table, out_of_fold_scores, with_features
+from ..session import checkpoint_root, work_dir
 from ..sources.tables import read_table
 
+FAILURE_FOLDS, FAILURE_CUTOFF = 5, 0.2
 ATTRS = [f"attribute{i}" for i in range(1, 10)]
 SURVIVAL_COVARIATES = [f"a{i}_max" for i in (2, 3, 4, 5, 6, 7, 9)]  # attribute8 repeats attribute7
 
@@ -112,3 +118,27 @@ def device_quality_checks(spark: SparkSession, base: str) -> DataFrame:
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("violations")) for n in names])).alias("c")
     ).select("c.*")
+
+
+def failure_model(snapshot: DataFrame, out: str) -> DataFrame:
+    """Out-of-fold failure ``score`` of every device of ``snapshot``, and whether it reaches ``FAILURE_CUTOFF``.
+
+    Folds ignore the labels, so a device's own label never touches the scores of its fold.  Forests,
+    importances and the measures at every threshold are written below ``out``.
+    """
+    inputs = [c for c in snapshot.columns if c not in ("device", "obs_date", "label")]
+    rows = assign_folds(with_features(snapshot, inputs).select("device", "label", "features"), "device", FAILURE_FOLDS).checkpoint()
+    scored, models = out_of_fold_scores(rows, FAILURE_FOLDS, out, numTrees=100, maxDepth=6, minInstancesPerNode=2, seed=42)
+    scored = scored.select("device", "label", "fold", "score", (F.col("score") >= FAILURE_CUTOFF).cast("int").alias("predicted"))
+    scored.write.parquet(os.path.join(out, "scores"))
+    scored = snapshot.sparkSession.read.schema(scored.schema).parquet(os.path.join(out, "scores"))
+    threshold_sweep(scored, "label", "score").write.parquet(os.path.join(out, "thresholds"))
+    if models:
+        importance_table(models, inputs, snapshot).write.parquet(os.path.join(out, "importances"))
+    return scored
+
+
+def device_failure_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How likely each device is to fail, judged by a model that has not seen it."""
+    checkpoint_root(spark)
+    return failure_model(snapshot_at_first_failure(_days(spark, base)), out or work_dir(spark, "device-failure"))

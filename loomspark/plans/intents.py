@@ -7,11 +7,14 @@ that fit no intent are ``OUT_OF_SCOPE``, which the classifier never lists.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.classes import class_probabilities, curve_areas, curve_points, weighted_f1
 from ..operators.intent_model import IntentModel, rejection_threshold
+from ..operators.stems import conflate
 from ..operators.text import expand_contractions
 from ..session import work_dir
 from ..sources.tables import read_table
@@ -32,6 +35,12 @@ def clean_utterances(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "utterances").select("utterance_id", F.array_join(_clean_words(), " ").alias("clean_text"))
 
 
+def conflate_terms(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean messages with every word reduced to its stem; writes the stem and count of each distinct word below ``out``."""
+    out = out or work_dir(spark, "conflated-terms")
+    return conflate(clean_utterances(spark, base), "utterance_id", "clean_text", "stem_text", os.path.join(out, "terms"))
+
+
 def _scored(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "utterances").where("sample = 'test' AND size(scores) > 0")
 

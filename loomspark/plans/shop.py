@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.order_stats import exact_quantiles, with_positions
 from ..functions.time import epoch_seconds, fractional_days
 from ..operators import profiles as P
+from ..operators.sampling import sample_rows
 from ..operators.similarity import cosine_top_k
 from ..session import work_dir
 from ..sources.schemas import SHOP_EVENTS
@@ -34,6 +35,17 @@ def raw_events(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "shop_events", SHOP_EVENTS)
 
 
+def sample_interaction_files(spark: SparkSession, base: str, n: int = 100, out: str | None = None) -> DataFrame:
+    """``n`` random rows of every delivered file, as delivered, also written as compressed text per file."""
+    out = out or work_dir(spark, "file-samples")
+    rows = sample_rows(raw_events(spark, base), "source_file", n)
+    rows.write.parquet(os.path.join(out, "rows"))
+    rows = spark.read.schema(rows.schema).parquet(os.path.join(out, "rows"))
+    (rows.withColumn("file", F.col("source_file")).repartition("file").write.partitionBy("file")
+     .csv(os.path.join(out, "text"), sep="|", header=True, compression="gzip"))
+    return rows
+
+
 def tidy(raw: DataFrame) -> DataFrame:
     """Raw columns under working names, with the event code, UTC time and sample."""
     return raw.select(
