@@ -85,14 +85,14 @@ def place(rows: DataFrame, key: Column, shards: int, slack: float = 0.0) -> Data
     hashed = rows.withColumn("__at", F.when(key.isNull(), spread).otherwise(F.xxhash64(key)))
     hashed = hashed.withColumn("__cell", F.pmod(F.col("__at"), F.lit(CELLS)).cast("int"))
     counts = {r["__cell"]: r["n"] for r in hashed.groupBy("__cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    table = json.dumps([dict(zip(("c", "a", "b", "shard", "s"), r)) for r in routes(counts, shards, slack)])
+    table = json.dumps([dict(zip(("__of", "__from", "__to", "shard", "__slot"), r)) for r in routes(counts, shards, slack)])
     route = rows.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(table), "array<struct<c int, a bigint, b bigint, shard int, s bigint>>")))
+        F.lit(table), "array<struct<__of int, __from bigint, __to bigint, shard int, __slot bigint>>")))
     rank = F.row_number().over(Window.partitionBy("__cell").orderBy("__at", *columns)).cast("long") - 1
     ranked = hashed.withColumn("__rank", rank)
-    return (ranked.join(F.broadcast(route), (F.col("__cell") == F.col("c")) & (F.col("__rank") >= F.col("a"))
-                        & (F.col("__rank") < F.col("b")))
-            .select(*columns, "shard", (F.col("s") + F.col("__rank") - F.col("a")).alias("slot")))
+    return (ranked.join(F.broadcast(route), (F.col("__cell") == F.col("__of")) & (F.col("__rank") >= F.col("__from"))
+                        & (F.col("__rank") < F.col("__to")))
+            .select(*columns, "shard", (F.col("__slot") + F.col("__rank") - F.col("__from")).alias("slot")))
 
 
 def document_shards(spark: SparkSession, base: str, shards: int = 40) -> DataFrame:

@@ -51,6 +51,12 @@ def test_shards_are_even_and_stable(docs, empty):
     assert sharding.place(empty.select("doc_id"), F.col("doc_id"), 7).count() == 0
 
 
+def test_rows_may_have_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, 1, 2, 3, 4) for i in range(50)], "c long, a int, b int, s int, slots int")
+    placed = sharding.place(rows, F.col("c"), 5).collect()
+    assert sorted(r.c for r in placed) == list(range(50)) and {(r.a, r.b, r.s) for r in placed} == {(1, 2, 3)}
+
+
 def test_overflow_walks_clockwise():
     counts = {cell: 1 + cell % 5 for cell in range(0, sharding.CELLS, 97)}
     counts[0] += 3000
