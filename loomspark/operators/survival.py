@@ -14,6 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.order_stats import with_positions
+from .evaluation import roc_auc
+
 
 def _per_duration(df: DataFrame, p: int, beta: np.ndarray) -> list:
     xb = sum(F.col("_x")[i] * float(beta[i]) for i in range(p))
@@ -88,44 +91,24 @@ def fit_cox(df: DataFrame, cols: list[str], duration: str, event: str, max_iter:
     return beta
 
 
-def concordance(df: DataFrame, risk: str, duration: str, event: str, bins: int = 4096) -> float:
-    """Harrell's concordance of ``risk`` against survival.
+def concordance(df: DataFrame, risk: str, duration: str, event: str) -> float:
+    """Harrell's concordance of ``risk`` against survival, exact for any number of rows and risks.
 
-    A pair (i, j) is comparable when i has the event and ``t_i < t_j``; it is
-    concordant when ``risk_i > risk_j`` and counts 1/2 on equal risk.  Risks
-    take their dense rank when there are at most ``bins`` distinct values, which
-    makes the result exact; beyond that they are bucketed by exact rank into
-    ``bins`` equal-count buckets, pairs within one bucket count as ties, and the
-    error is at most 1 / bins.  The grid of (duration, bucket) counts is bounded
-    and is summed on the driver.
+    A pair (i, j) is comparable when i has the event and ``t_i < t_j``; it is concordant when
+    ``risk_i > risk_j`` and counts 1/2 on equal risk.  Durations are numbered in order.  The
+    numbers of two different ones first differ at one bit, above which they agree; there, i has a
+    0 and j a 1.  So the pairs of each bit and upper part are those of two classes, and the AUC of
+    the risk between these classes counts the concordant ones.
     """
-    from ..functions.order_stats import with_positions
     d = df.select(F.col(risk).cast("double").alias("_r"), F.col(duration).alias("_t"),
-                  F.col(event).cast("int").alias("_e")).where(F.col("_r").isNotNull())
-    n = d.count()
-    if n == 0:
-        return float("nan")
-    values = d.select("_r").distinct()
-    if values.count() <= bins:
-        ranks = with_positions(values, [], ["_r"]).select("_r", F.col("_pos").cast("int").alias("_bin"))
-        binned = d.join(ranks, "_r")
-    else:
-        pos = with_positions(d, [], ["_r"])
-        per_value = pos.groupBy("_r").agg(F.min("_pos").alias("_p0"))
-        binned = pos.drop("_pos").join(per_value, "_r").withColumn(
-            "_bin", F.floor(F.col("_p0") * bins / n).cast("int"))
-    grid = binned.groupBy("_t", "_bin").agg(F.count(F.lit(1)).alias("n"),
-                                            F.sum("_e").alias("ne")).collect()
-    ts = sorted({r["_t"] for r in grid})
-    ti = {t: i for i, t in enumerate(ts)}
-    cnt = np.zeros((len(ts), bins))
-    evc = np.zeros((len(ts), bins))
-    for r in grid:
-        cnt[ti[r["_t"]], r["_bin"]] += r["n"]
-        evc[ti[r["_t"]], r["_bin"]] += r["ne"]
-    later = np.cumsum(cnt[::-1], axis=0)[::-1]
-    later = np.vstack([later[1:], np.zeros((1, bins))])  # rows with strictly larger duration
-    below = np.cumsum(later, axis=1) - later  # risk bucket strictly lower
-    conc = (evc * below).sum() + 0.5 * (evc * later).sum()
-    comparable = (evc * later.sum(axis=1, keepdims=True)).sum()
-    return float(conc / comparable) if comparable else float("nan")
+                  F.col(event).cast("int").alias("_e")).where("_r is not null and _t is not null")
+    times = with_positions(d.select("_t").distinct(), [], ["_t"], "_n")
+    bits = max(1, int(times.agg(F.max("_n")).first()[0] or 0).bit_length())
+    upper = F.call_function("shiftright", F.col("_n"), F.col("_bit") + 1)
+    late = F.call_function("shiftright", F.col("_n"), F.col("_bit")) % 2
+    rows = (d.join(times, "_t").select("_r", "_e", "_n", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("_bit"))
+            .select("_r", "_bit", upper.alias("_upper"), F.when(late == 1, 0).when(F.col("_e") == 1, 1).alias("_early")))
+    areas = roc_auc(rows, "_early", "_r", ["_bit", "_upper"]).where("auc is not null")
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg")
+    found = areas.agg((F.sum(F.col("auc") * pairs) / F.sum(pairs)).alias("c")).first()["c"]
+    return float("nan") if found is None else found

@@ -83,3 +83,11 @@ def test_concordance_brute_force(spark):
                 num += 1.0 if ri > rj else 0.5 if ri == rj else 0.0
     df = spark.createDataFrame(rows, "r double, t long, e int")
     assert concordance(df, "r", "t", "e") == pytest.approx(num / den)
+
+
+def test_concordance_with_many_distinct_risks(spark):
+    rng = np.random.default_rng(6)
+    risk, time, event = rng.normal(size=6000), rng.integers(1, 300, 6000), rng.integers(0, 2, 6000)
+    early = (time[:, None] < time[None, :]) & (event[:, None] == 1)
+    df = spark.createDataFrame(list(zip(risk.tolist(), time.tolist(), event.tolist())), "r double, t long, e int")
+    assert concordance(df, "r", "t", "e") == pytest.approx((early & (risk[:, None] > risk[None, :])).sum() / early.sum(), abs=1e-12)
