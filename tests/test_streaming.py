@@ -4,10 +4,11 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomspark.operators.dialogues import fold_dialogue_state
-from loomspark.streaming.dialogue_state import PREDICTION_SCHEMA, start_dialogue_state_stream
+from loomspark.streaming.dialogue_state import PREDICTION_SCHEMA, read_dialogue_states, start_dialogue_state_stream
 from loomspark.streaming.enrich import stream_enrich_events
 from loomspark.streaming.profiles import batch_profiles, current_profiles, start_profile_stream
 from loomspark.operators import profiles as P
@@ -79,7 +80,8 @@ def test_enrich_stream_reads_each_file_once(spark):
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
 
 
-def test_dialogue_state_stream_equals_batch(spark):
+@pytest.mark.parametrize("order", [(0, 2, 4, 6, 8, 10), (8, 0, 4, 10, 6, 2)])
+def test_dialogue_state_stream_equals_batch(spark, order):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, out, ckpt = (os.path.join(run, x) for x in ("landing", "out", "checkpoint"))
     rnd = random.Random(5)
@@ -91,13 +93,13 @@ def test_dialogue_state_stream_equals_batch(spark):
                     informed = [(f"slot{rnd.randrange(4)}", f"v{rnd.randrange(9)}") for _ in range(rnd.randrange(3))]
                     preds.append((f"d{d}", turn, svc, "I", informed))
     df = spark.createDataFrame(preds, PREDICTION_SCHEMA)
-    for turn in range(0, 12, 2):  # one file per turn, delivered in turn order
+    for turn in order:  # one file per turn, delivered in this order
         part = df.where(F.col("turn_idx") == turn)
         part.coalesce(1).write.parquet(os.path.join(landing, f"turn-{turn:02d}"))
         if turn == 4:
             start_dialogue_state_stream(spark, landing, out, ckpt, files_per_batch=2).awaitTermination()
     start_dialogue_state_stream(spark, landing, out, ckpt, files_per_batch=1).awaitTermination()
-    got = spark.read.parquet(out)
+    got = read_dialogue_states(spark, out)
     want = fold_dialogue_state(df)
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
 
