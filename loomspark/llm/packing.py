@@ -36,6 +36,7 @@ from loomspark.llm.token_files import END_ID, encode_texts
 from loomspark.session import ship_package
 
 CAPACITY = 4096
+CHUNK_BYTES = 4 << 20  # text encoded at a time; each different word in it is looked up once
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -50,7 +51,7 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
         for batch in batches:
-            for a, b in sh.chunks(sh.utf8(batch.column(1))[1]):
+            for a, b in sh.chunks(sh.utf8(batch.column(1))[1], CHUNK_BYTES):
                 found, n = encode_texts(batch.column(1)[a:b], tokenizer)
                 ids, n = np.insert(found, np.cumsum(n), END_ID).astype("<u4"), n + 1
                 pieces = -(-n // capacity)

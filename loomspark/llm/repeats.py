@@ -194,8 +194,10 @@ def repeated_spans(docs: DataFrame, keep_first: bool = False) -> DataFrame:
                                       names=["doc_id", "row", "start", "n", "anchor", "content"])
 
     all_runs = saved(_texts(docs).mapInArrow(cut, "doc_id long, row long, start int, n int, anchor long, content long"), "runs")
-    # copies are counted first, so an anchor or a passage that most texts share is a few rows from here on
-    one = all_runs.groupBy("anchor", "content").agg(
+    # written first, so the join reads two plain shuffles and Spark can split an anchor that most runs share
+    again = saved(all_runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"), "repeated-anchors")
+    again = saved(all_runs.join(again, "anchor"), "repeated-runs")
+    one = again.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "row")).alias("first"), F.first("n").alias("n"))
     one = saved(one.select("anchor", "content", "copies", "first.*", "n"), "contents")
     kinds = one.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
@@ -214,9 +216,8 @@ def repeated_spans(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     found = saved(found, "repeats")
 
     first = (F.col("doc_id").eqNullSafe(F.col("f_doc"))) & (F.col("start") == F.col("f_start"))
-    repeated = one.join(found.select("content").distinct(), "content", "left_semi").unionByName(one.where("copies > 1")).distinct()
-    copies = all_runs.select("row", "doc_id", "start", "n", "anchor", "content").join(
-        repeated.select("content", "anchor", "copies", F.col("doc_id").alias("f_doc"), F.col("start").alias("f_start")), ["anchor", "content"])
+    copies = again.join(one.select("content", "anchor", "copies", F.col("doc_id").alias("f_doc"), F.col("start").alias("f_start")),
+                        ["anchor", "content"])
     whole = copies.where("copies > 1" if not keep_first else ~first)
     partly = copies.where("copies = 1" if not keep_first else first).select("row", "start", "content").join(
         found.where("later" if keep_first else "not later"), "content")

@@ -28,11 +28,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), ends
 
 
-def chunks(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts of about a megabyte each."""
+def chunks(ends: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts of about ``size`` bytes each."""
     start, n = 0, len(ends) - 1
     while start < n:
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
         yield start, min(stop, n)
         start = min(stop, n)
 

@@ -39,7 +39,7 @@ SLOTS = 1 << 11       # entries of each prediction table
 UNIT = 16             # the order-0 frequencies add up to 1 << UNIT
 TOTAL = UNIT + 12     # all weights add up to 1 << TOTAL
 RECORD_BYTES = 16 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 MARK = "\x01"          # a word that texts hardly ever hold
 U64 = np.uint64
 
@@ -229,8 +229,9 @@ def encode_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     new = [w for w in names if w not in _WORDS]
     if len(_WORDS) + len(new) > CACHED_WORDS:
+        known = {w: _WORDS[w] for w in names if w in _WORDS}
         _WORDS.clear()
-        new = names
+        _WORDS.update(known)
     for i in range(0, len(new), 50_000):
         some = new[i:i + 50_000]
         _WORDS.update(zip(some, encode_words(some, tokenizer)))
