@@ -228,7 +228,8 @@ def prefix_trie(paths: DataFrame, container: int = CONTAINER) -> DataFrame:
     tops = join_stats(nodes.where("top is not null").withColumn("path", parent("top")), parents, ["path"])
     linked = join_stats(upper.withColumn("own", F.col("path")).withColumn("path", F.when(F.octet_length("own") > 0, parent("own"))), parents, ["path"])
     as_node = lambda df: df.select(*[F.col("__parent").alias(c) if c == "parent_conv_id" else F.col(c) for c in NODE_COLUMNS])
-    return inner.unionByName(as_node(tops)).unionByName(as_node(linked.withColumn("depth", _turns("own"))))
+    nodes = inner.unionByName(as_node(tops)).unionByName(as_node(linked.withColumn("depth", _turns("own"))))
+    return nodes.withColumn("depth", F.col("depth").cast("long"))
 
 
 def conversation_trie(spark: SparkSession, base: str) -> DataFrame:
