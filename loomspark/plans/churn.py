@@ -147,11 +147,11 @@ def label_persistence(spark: SparkSession, base: str, short: int = 3, long: int
 
 # ------------------------------------------------------------------ features
 
-def transaction_features(spark: SparkSession, base: str) -> DataFrame:
+def transaction_features(spark: SparkSession, base: str, months: int = HORIZON_MONTHS) -> DataFrame:
     """Per member, over completed transactions up to the observation time:
     amount statistics, latest amount and its ratios, recency and frequency."""
     tx = _txns(spark, base)
-    obs = observation_literal(tx, HORIZON_MONTHS)
+    obs = observation_literal(tx, months)
     ev = _completed(tx).where(F.col("created_date") <= obs)
     amt = amount_features(ev, KEY, "created_date", "transaction_id", "amount_usd")
     rec = recency(ev, KEY, "created_date", obs)
@@ -183,10 +183,10 @@ def category_features_wide(spark: SparkSession, base: str) -> DataFrame:
     return long.groupBy(KEY).pivot("cv", names).agg(*[F.first(s).alias(s) for s in stats])
 
 
-def notification_features(spark: SparkSession, base: str) -> DataFrame:
+def notification_features(spark: SparkSession, base: str, months: int = HORIZON_MONTHS) -> DataFrame:
     """Per member, notifications up to the observation time: counts by channel
     and status (a repeated identical row counts once) and recency."""
-    obs = observation_literal(_txns(spark, base), HORIZON_MONTHS)
+    obs = observation_literal(_txns(spark, base), months)
     nt = read_table(spark, base, "notices").where(F.col("created_date") <= obs)
     ts = F.col("created_date")
 
@@ -207,10 +207,10 @@ def notification_features(spark: SparkSession, base: str) -> DataFrame:
                       days_between(F.col("_first"), obs).alias("days_since_first"))
 
 
-def member_attributes(spark: SparkSession, base: str, min_city: int = 20) -> DataFrame:
+def member_attributes(spark: SparkSession, base: str, min_city: int = 20, months: int = HORIZON_MONTHS) -> DataFrame:
     """Member attributes cleaned for modelling: impossible birth years nulled,
     age and tenure at the observation time, tidy city and pooled rare cities."""
-    obs = observation_literal(_txns(spark, base), HORIZON_MONTHS)
+    obs = observation_literal(_txns(spark, base), months)
     m = read_table(spark, base, "members")
     year = F.year(obs)
     by = F.when((F.col("birth_year") >= 1900) & (F.col("birth_year") <= year), F.col("birth_year"))
@@ -245,17 +245,21 @@ def activity_span(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ training table
 
+def attach_features(spark: SparkSession, base: str, rows: DataFrame, months: int) -> DataFrame:
+    """``rows`` with all features of their members, as known ``months`` months before the latest transaction."""
+    attrs = member_attributes(spark, base, months=months).drop("birth_year")
+    tf = transaction_features(spark, base, months)
+    tf = tf.select(KEY, *[F.col(c).alias(f"t_{c}") for c in tf.columns if c != KEY])
+    nf = notification_features(spark, base, months)
+    nf = nf.select(KEY, *[F.col(c).alias(f"n_{c}") for c in nf.columns if c != KEY])
+    return rows.join(attrs, KEY, "left").join(tf, KEY, "left").join(nf, KEY, "left")
+
+
 def build_training_table(spark: SparkSession, base: str) -> DataFrame:
     """Label, member attributes, ``t_`` transaction and ``n_`` notification
     features, and a seeded dev/val tag by hash of the member id."""
     lab = disengagement_label(spark, base).select(KEY, "label", "obs_time")
-    attrs = member_attributes(spark, base).drop("birth_year")
-    tf = transaction_features(spark, base)
-    tf = tf.select(KEY, *[F.col(c).alias(f"t_{c}") for c in tf.columns if c != KEY])
-    nf = notification_features(spark, base)
-    nf = nf.select(KEY, *[F.col(c).alias(f"n_{c}") for c in nf.columns if c != KEY])
-    t = lab.join(attrs, KEY, "left").join(tf, KEY, "left").join(nf, KEY, "left")
-    return E.holdout_split(t, KEY, VAL_FRACTION, SEED)
+    return E.holdout_split(attach_features(spark, base, lab, HORIZON_MONTHS), KEY, VAL_FRACTION, SEED)
 
 
 def churn_training_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -585,15 +589,21 @@ def max_auc_impute(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ model and evaluation
 
-def _model_matrix(spark: SparkSession, base: str):
-    t = _with_folds(spark, base)
-    long = to_long(t, [KEY, "sample", "label", "fold"], numeric_features(t))
-    chain = E.PreprocessChain().fit(long, dev())
+def feature_vectors(chain: E.PreprocessChain, long: DataFrame, ids: list[str]) -> DataFrame:
+    """One vector ``features`` per row of ``ids``, preprocessed by the fitted chain."""
     feats = sorted(r["feature"] for r in chain.params.select("feature").collect())
-    wide = pivot_wide(chain.transform(long), [KEY, "sample", "label", "fold"], feats)
+    wide = pivot_wide(chain.transform(long), ids, feats)
     wide = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep") \
         .transform(wide.na.fill(0.0, subset=feats))
-    return wide.select(KEY, "sample", "label", "fold", "features").checkpoint(), chain
+    return wide.select(*ids, "features")
+
+
+def _model_matrix(spark: SparkSession, base: str):
+    t = _with_folds(spark, base)
+    ids = [KEY, "sample", "label", "fold"]
+    long = to_long(t, ids, numeric_features(t))
+    chain = E.PreprocessChain().fit(long, dev())
+    return feature_vectors(chain, long, ids).checkpoint(), chain
 
 
 def train_churn_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -651,11 +661,16 @@ def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     return sweep_table(s, "label", "score")
 
 
+def cutoff_of(scores: DataFrame, min_precision: float = 0.2) -> float | None:
+    """The threshold with the best F1 on the val rows of ``train_churn_model``; None without val rows."""
+    sweep = sweep_table(scores.where(F.col("sample") == "val"), "label", "score")
+    return pick_cutoff(sweep, min_precision).first()["cutoff"]
+
+
 def best_cutoff(spark: SparkSession, base: str, min_precision: float = 0.2) -> DataFrame:
     """Class every member with the best-F1 threshold of the val sweep."""
     s = train_churn_model(spark, base)
-    cut = pick_cutoff(sweep_table(s.where(F.col("sample") == "val"), "label", "score"), min_precision)
-    c = cut.first()["cutoff"]
+    c = cutoff_of(s, min_precision)
     return s.select(KEY, F.lit(c).cast("double").alias("cutoff"),
                     F.when(F.col("score") >= F.lit(c), 1).otherwise(0).alias("predicted"))
 

@@ -52,8 +52,8 @@ def ingest_review_lines(spark: SparkSession, base: str, out: str | None = None)
         "source_file", "line_no", "reviewerID", "asin", "overall", "unixReviewTime", "summary")
 
 
-def _reviews(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "reviews").select(*REVIEW_COLS).dropDuplicates()
+def _reviews(spark: SparkSession, base: str, table: str = "reviews") -> DataFrame:
+    return read_table(spark, base, table).select(*REVIEW_COLS).dropDuplicates()
 
 
 def space_terms(col: str) -> Column:

@@ -1,8 +1,8 @@
 """Review text: cleaned bodies, TF-IDF of summaries, a star-rating classifier
 and the vocabulary drift between its training and test reviews.
 
-Table ``reviews``; every job starts from the distinct review rows.  The
-classifier hashes terms into a fixed-width vector (no vocabulary on the
+Every job starts from the distinct rows of ``reviews``, the classifier from those of
+``opinions``, reviews whose words go with their rating.  It hashes terms into a fixed-width vector (no vocabulary on the
 driver) and fits a multinomial logistic regression with Spark ML.
 """
 
@@ -42,9 +42,9 @@ def tfidf_vectors(spark: SparkSession, base: str) -> DataFrame:
     return t.select(*REVIEW_KEY, "term", "weight")
 
 
-def labelled_reviews(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
+def labelled_reviews(spark: SparkSession, base: str, table: str = "reviews", seed: int = SEED) -> DataFrame:
     """Cleaned reviews with rating, tokens and the seeded train/test split."""
-    r = _reviews(spark, base)
+    r = _reviews(spark, base, table)
     return r.select(*REVIEW_KEY, "overall",
                     F.coalesce(clean_tokens(F.col("reviewText")), F.array().cast("array<string>")).alias("tokens"),
                     F.coalesce(clean_tokens(F.col("summary")), F.array().cast("array<string>")).alias("summary_tokens"),
@@ -55,8 +55,8 @@ def labelled_reviews(spark: SparkSession, base: str, seed: int = SEED) -> DataFr
 def rating_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Hashed TF-IDF of the cleaned summary and body (summary terms kept apart
     by a prefix) into a multinomial logistic regression over the star rating;
-    one row per test review with class probabilities."""
-    rows = (labelled_reviews(spark, base).withColumn("label", (F.col("overall") - 1).cast("double"))
+    one row per test review of ``opinions`` with class probabilities."""
+    rows = (labelled_reviews(spark, base, "opinions").withColumn("label", (F.col("overall") - 1).cast("double"))
             .withColumn("terms", F.concat(F.transform("summary_tokens", lambda w: F.concat(F.lit("s_"), w)),
                                           F.col("tokens"))))
     train = rows.where(F.col("split") == "train")

@@ -15,9 +15,9 @@ from loomspark.plans import text as T
 FOLDERS = ["sf0.01", "odd"]
 
 
-def distinct_reviews(data_dir, folder):
+def distinct_reviews(data_dir, folder, table="reviews"):
     cols = ["reviewerID", "asin", "unixReviewTime", "overall", "summary", "reviewText"]
-    rows = pq.read_table(os.path.join(data_dir, folder, "reviews.parquet"), columns=cols).to_pylist()
+    rows = pq.read_table(os.path.join(data_dir, folder, f"{table}.parquet"), columns=cols).to_pylist()
     return list({tuple(r[c] for c in cols): r for r in rows}.values())
 
 
@@ -110,7 +110,7 @@ def test_vocabulary_drift(spark, data_dir, folder):
 def classifier_run(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     out = T.rating_classifier(spark, base).toPandas()
-    rows = distinct_reviews(data_dir, "sf0.1")
+    rows = distinct_reviews(data_dir, "sf0.1", "opinions")
     truth = {(r["reviewerID"], r["asin"], r["unixReviewTime"]): r["overall"] for r in rows}
     train_share = Counter(r["overall"] for r in rows if u(42, r["reviewerID"], r["asin"]) >= 0.2)
     n_test = sum(1 for r in rows if u(42, r["reviewerID"], r["asin"]) < 0.2)
@@ -126,8 +126,6 @@ def test_rating_classifier_outputs(spark, data_dir):
     assert (probs.argmax(axis=1) + 1 == out["predicted"].to_numpy()).all()
 
 
-@pytest.mark.xfail(reason="measured on these tables: the invented review words carry no rating signal "
-                          "(macro AUC about 0.50), so no text model beats the majority share", strict=False)
 def test_rating_classifier_quality(spark, data_dir):
     out, truth, train_share, _ = classifier_run(spark, data_dir)
     majority = max(train_share.values()) / sum(train_share.values())
@@ -142,4 +140,4 @@ def test_rating_classifier_quality(spark, data_dir):
             wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
             aucs.append(wins / (len(pos) * len(neg)))
     assert acc > majority
-    assert sum(aucs) / len(aucs) >= 0.55
+    assert sum(aucs) / len(aucs) >= 0.7
