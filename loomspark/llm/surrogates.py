@@ -8,9 +8,12 @@ depend only on a secret key and the entity, so an entity has the same one wherev
   so two numbers never share a replacement.  Punctuation, country code and a valid card's
   check digit are kept valid.
 * Persons keep title, gender and script.  The whole run of name words after a title is replaced,
-  initials and particles included; its last word is the surname.  Names and e-mail addresses are built from a digest.
-* ``collisions`` then compares all distinct entities of the corpus: where two would share a
-  replacement, or one equals a real entity, the later one gets another draw.
+  initials and particles included; its last word is the surname.  Surnames and first names have a
+  replacement each, so all people of one surname share the new one.  Where a text names a person
+  with a title, each further mention of the surname or a first name in that text is replaced too.
+* ``collisions`` then compares all distinct entities and name words of the corpus: where two would share a
+  replacement, or one equals a real entity, the later one gets another draw.  A first name is drawn per
+  gender of the title, so after "Dr" it may differ from that after "Mr".
 
 Everything is a column expression.  Null texts stay null, and texts without entities are
 returned as they are.  Repeated rows are treated alike; an empty table stays empty.
@@ -37,11 +40,13 @@ FIRST_NAMES = {
     ("cyrillic", "f"): "Анна Вера Дарья Зоя Ирина Мария Нина Ольга Полина Тамара".split(),
     ("cyrillic", "n"): "Саша Женя Валя Шура".split(),
 }
+#: last letter of an invented first name
+ENDINGS = {"latin": {"m": "n", "f": "a", "n": "i"}, "cyrillic": {"m": "н", "f": "на", "n": "ни"}}
 SYLLABLES = {"latin": [a + b for a in "bdfgklmnprstvz" for b in "aeiou"],
              "cyrillic": [a + b for a in "бвгдклмнпрст" for b in "аеиоу"]}
 
 TITLES = r"(?:(?:" + "|".join(MALE + FEMALE + NEUTRAL) + r")\.? )+"
-NAME = r"\p{Lu}[\p{L}'’-]+"
+NAME = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))+"
 PARTICLE = r"(?:(?:van|von|vom|der|den|de|del|della|di|da|das|do|dos|du|des|la|las|los|le|ten|ter|zu|zum|zur|af|av|bin|ibn|al|el|y|e) |[dl]['’])"
 #: a name word with the particles and initials before it
 NAME_PART = r"(?:" + PARTICLE + r"|\p{Lu}(?:\. ?| ))*+" + NAME
@@ -51,8 +56,10 @@ PATTERNS = {
               r"|(?<=(?:password|passwd|secret|token|api_key)[=:])[\w/+.-]{6,}+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\d)",
+    "identity": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-             r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[-.]\d{3}[-.]\d{4}(?!\d)",
+             r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[-.]\d{3}[-.]\d{4}(?!\d)"
+             r"|(?<![\w.-])[2-9]\d{2} [2-9]\d{2} \d{4}(?![\w-])",
     "person": r"(?<!\p{L})" + TITLES + NAME_PART + r"(?: " + NAME_PART + r")*",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -161,24 +168,36 @@ def _gender(m: Column) -> Column:
     return F.when(of(MALE), "m").when(of(FEMALE), "f").otherwise("n")
 
 
-def _person(m: Column, key: Column) -> Column:
-    def named(names: Column) -> Column:
-        last = F.element_at(names, -1)
-        given = F.array_join(F.slice(names, F.lit(1), F.size(names) - 1), " ")
+def _name_words(m: Column) -> Column:
+    """Name words of a person as structs ``type``, ``word``; the first one is the surname, the second the given name used."""
+    def typed(names: Column) -> Column:
+        given = F.slice(names, F.lit(1), F.size(names) - 1)
+        words = F.filter(given, lambda x: x.rlike(r"^.[^.]"))
+        initials = F.when((F.size(words) == 0) & (F.size(given) > 0), F.array(F.array_join(given, ""))).otherwise(words)
+        first = F.concat(F.lit("first-"), _gender(m))
+        return F.concat(F.array(F.struct(F.lit("last").alias("type"), F.element_at(names, -1).alias("word"))),
+                        F.transform(initials, lambda x: F.struct(first.alias("type"), x.alias("word"))))
+    return _let(_names(m), typed)
 
-        def build(script: str) -> Column:
-            first = lambda gender: F.get(F.array(*[F.lit(x) for x in FIRST_NAMES[script, gender]]), F.pmod(
-                _number(key, F.lit("first"), given, last), F.lit(len(FIRST_NAMES[script, gender]))).cast("int"))
-            drawn = F.when(_gender(m) == "m", first("m")).when(_gender(m) == "f", first("f")).otherwise(first("n"))
-            return F.concat(_title(m), F.when(F.size(names) > 1, F.concat(drawn, F.lit(" "))).otherwise(""),
-                            F.initcap(_word(_number(key, F.lit("last"), last), script, 4)))
 
-        return F.when(last.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+def _name(word: Column, kind: Column, key: Column, draw: Column) -> Column:
+    """Another surname or first name; first names beyond the listed ones are invented, with an ending for the gender."""
+    number = _number(key, draw, kind, F.lower(word))
 
-    return _let(_names(m), named)
+    def build(script: str) -> Column:
+        listed = lambda g: F.get(F.array(*[F.lit(x) for x in FIRST_NAMES[script, g]]),
+                                 F.pmod(number, F.lit(len(FIRST_NAMES[script, g]))).cast("int"))
+        pick = lambda options: F.when(kind == "first-m", options["m"]).when(kind == "first-f", options["f"]).otherwise(options["n"])
+        ending = pick({g: F.lit(x) for g, x in ENDINGS[script].items()})
+        return (F.when(kind == "last", F.initcap(_word(number, script, 4)))
+                .when(draw == 0, pick({g: listed(g) for g in "mfn"}))
+                .otherwise(F.initcap(F.concat(_word(number, script, 3), ending))))
 
+    made = F.when(word.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+    return _let(made, lambda x: F.when(word.rlike(r"^\p{Lu}{2,}$"), F.upper(x)).otherwise(x))
 
-MAKERS = {"email": _email, "secret": _secret, "ip": _ip, "card": _card, "phone": _phone, "person": _person}
+
+MAKERS = {"email": _email, "secret": _secret, "ip": _ip, "card": _card, "identity": _phone, "phone": _phone}
 
 
 def kind(m: Column) -> Column:
@@ -187,66 +206,105 @@ def kind(m: Column) -> Column:
                   F.when(m.rlike(f"^(?:{PATTERNS['email']})$"), F.lit("email"))).otherwise(F.lit("secret"))
 
 
-def surrogate(m: Column, key: str, draw: Column) -> Column:
-    """The replacement of entity ``m``; another ``draw`` gives another one."""
+def identity(kind: Column, m: Column) -> Column:
+    """What is the same in all spellings: letter case of names and addresses, punctuation of numbers do not count."""
+    return F.when(kind.isin("card", "identity", "phone"), F.regexp_replace(m, "[^0-9]", "")).when(
+        kind.isin("secret", "ip"), m).otherwise(F.lower(m))
+
+
+def _made(m: Column, kind: Column, key: str, draw: Column) -> Column:
+    """The replacement of one entity or name word; another ``draw`` gives another one."""
     own = F.concat_ws("|", F.lit(key), draw)
-    choose = lambda k: reduce(lambda c, name: c.when(k == name, MAKERS[name](m, own)), list(MAKERS)[1:],
-                              F.when(k == "email", _email(m, own)))
-    return _let(kind(m), choose)
+    return reduce(lambda c, name: c.when(kind == name, MAKERS[name](m, own)), list(MAKERS)[1:],
+                  F.when(kind == "email", _email(m, own))).otherwise(_name(m, kind, F.lit(key), draw))
+
+
+def _parts(m: Column) -> Column:
+    """An entity as structs ``type``, ``word`` that are replaced on their own: the name words of a person, else itself."""
+    return _let(kind(m), lambda k: F.when(k == "person", _name_words(m)).otherwise(
+        F.array(F.struct(k.alias("type"), m.alias("word")))))
+
+
+def _label(part: Column) -> Column:
+    return F.concat(part["type"], F.lit(":"), identity(part["type"], part["word"]))
+
+
+def surrogate(m: Column, key: str, people: Column, draws: Column) -> Column:
+    """The replacement of ``m``, found in a text with the name words ``people``; ``draws`` maps labels to other draws."""
+    make = lambda part: _let(F.coalesce(F.try_element_at(draws, _label(part)), F.lit(0)),
+                             lambda draw: _made(part["word"], part["type"], key, draw))
+    known = F.get(F.filter(people, lambda p: F.lower(p["word"]) == F.lower(m)), F.lit(0))
+    parts = F.when(known.isNotNull(), F.array(F.struct(known["type"].alias("type"), m.alias("word")))).otherwise(_parts(m))
+    # a person is written as title, one first name, surname
+    whole = lambda made: F.concat(F.when(known.isNull(), _title(m)).otherwise(""), F.when(
+        F.size(made) > 1, F.concat(made[1], F.lit(" "))).otherwise(""), made[0])
+    return _let(F.transform(F.slice(parts, 1, 2), make), whole)
 
 
 def found(text: str) -> Column:
-    """All entities of a text, in order, repeats included."""
+    """All entities of a text, in order, repeats included; further mentions of names are not among them."""
     return F.when(F.col(text).rlike(HINT), F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).otherwise(
         F.array().cast("array<string>"))
 
 
-def collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Entities that need another draw, as ``entity``, ``draw``: usually none.
+def _people(entities: Column) -> Column:
+    """Name words of all persons among the entities of a text."""
+    return F.flatten(F.transform(F.filter(entities, lambda m: m.rlike("^" + TITLES)), _name_words))
 
-    E-mail addresses count as one in any letter case, numbers in any punctuation.
-    """
-    same = F.when(F.col("type") == "email", F.lower("entity")).when(
-        F.col("type").isin("card", "phone"), F.regexp_replace("entity", "[^0-9]", "")).otherwise(F.col("entity"))
-    entities = (docs.select(F.explode(found(text)).alias("entity")).distinct().withColumn("type", kind(F.col("entity")))
-                .withColumn("same", same).groupBy("type", "same")
-                .agg(F.collect_set("entity").alias("forms"), F.min("entity").alias("entity")))
+
+def _with_mentions(people: Column) -> Column:
+    """The pattern of all entities, and of the ``people`` named in a text wherever they are mentioned again."""
+    words = F.filter(F.transform(people, lambda p: p["word"]), lambda w: ~F.contains(w, F.lit(".")))
+    forms = F.array_distinct(F.concat(words, F.transform(words, lambda w: F.upper(w))))
+    longest = F.transform(F.sort_array(F.transform(forms, lambda w: F.struct(-F.length(w), w.alias("w")))), lambda x: x["w"])
+    return F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(longest, "|"), F.lit(r")(?!\p{L})"))
+
+
+def collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Entities and name words that need another draw, as ``label``, ``draw``."""
+    entities = (docs.select(F.explode(found(text)).alias("entity")).distinct()
+                .select(F.explode(_parts(F.col("entity"))).alias("part")).select("part.type", "part.word")
+                .withColumn("same", identity(F.col("type"), F.col("word")))
+                .groupBy("type", "same").agg(F.min("word").alias("word")))
     entities = saved(entities, "entities")
     draws = entities.withColumn("draw", F.lit(0))
-    moved = None
+    real = entities.select("type", F.col("same").alias("made"), F.lit(True).alias("real"))
     while True:
-        named = draws.withColumn("made", surrogate(F.col("entity"), key, F.col("draw")))
-        real = entities.select(F.col("entity").alias("made"), F.lit(True).alias("real"))
+        named = draws.withColumn("made", identity(F.col("type"), _made(F.col("word"), F.col("type"), key, F.col("draw"))))
         turn = F.row_number().over(Window.partitionBy("type", "made").orderBy("draw", "same"))
-        clash = saved(named.withColumn("turn", turn).join(real, "made", "left").where("turn > 1 or real")
+        clash = saved(named.withColumn("turn", turn).join(real, ["type", "made"], "left").where("turn > 1 or real")
                       .select("type", "same", (F.col("draw") + 1).alias("next")), "entity-clashes")
         if clash.isEmpty():
-            return saved((moved if moved is not None else draws).where("draw > 0")
-                         .select(F.explode("forms").alias("entity"), "draw"), "entity-draws")
-        moved = draws = saved(draws.join(clash, ["type", "same"], "left").withColumn(
+            return saved(draws.where("draw > 0").select(
+                F.concat_ws(":", "type", "same").alias("label"), "draw"), "entity-draws")
+        draws = saved(draws.join(clash, ["type", "same"], "left").withColumn(
             "draw", F.coalesce("next", "draw")).drop("next"), "entity-draws")
 
 
-def anonymize(docs: DataFrame, key: str, text: str = "text", count: str | None = None, block: int = 10_000) -> DataFrame:
-    """``docs`` with surrogates in ``text``; ``count`` names an added column with the number replaced.
-
-    Entities with another draw are looked up in blocks of ``block``, each one map.
-    """
-    draws = collisions(docs, key, text)
-    rows = docs.withColumn("__found", found(text)).withColumn("__draws", F.array_repeat(F.lit(0), F.size("__found")))
-    n_blocks = -(-draws.count() // block)
-    for i in range(n_blocks):
-        part = draws.where(F.pmod(F.xxhash64("entity"), F.lit(n_blocks)) == i).agg(
-            F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias("__map"))
-        rows = rows.crossJoin(F.broadcast(part)).withColumn("__draws", F.zip_with(
-            "__found", "__draws", lambda m, d: F.coalesce(F.try_element_at("__map", m), d))).drop("__map")
-    made = F.zip_with("__found", "__draws", lambda m, d: surrogate(m, key, d))
-    between = F.split(F.col(text), ANY)
+def _with_draws(docs: DataFrame, draws: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``__draws``: a map of the other draws that a text needs, null where it needs none."""
+    if draws.isEmpty():
+        return docs.withColumn("__draws", F.lit(None).cast("map<string,int>"))
+    labels = F.flatten(F.transform(found(text), lambda m: F.transform(_parts(m), _label)))
+    needed = (docs.select(F.xxhash64(text).alias("__text"), F.explode(labels).alias("label")).distinct().join(draws, "label")
+              .groupBy("__text").agg(F.map_from_entries(F.collect_set(F.struct("label", "draw"))).alias("__draws")))
+    needed = saved(needed, "text-draws")
+    return docs.withColumn("__text", F.xxhash64(text)).join(needed, "__text", "left").drop("__text")
+
+
+def anonymize(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
+    """``docs`` with surrogates in ``text``; ``count`` names an added column with the number replaced."""
+    rows = (_with_draws(docs, collisions(docs, key, text), text)
+            .withColumn("__found", found(text)).withColumn("__people", _people(F.col("__found"))))
+    named = F.size("__people") > 0
+    rows = rows.withColumn("__pattern", F.when(named, _with_mentions(F.col("__people"))).otherwise(F.lit(ANY))).withColumn(
+        "__found", F.when(named, F.regexp_extract_all(F.col(text), F.col("__pattern"), F.lit(0))).otherwise(F.col("__found")))
+    made = F.transform("__found", lambda m: surrogate(m, key, F.col("__people"), F.col("__draws")))
     replaced = F.when(F.size("__found") > 0, F.array_join(F.zip_with(
-        between, made, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(F.col(text))
+        F.split(F.col(text), F.col("__pattern")), made, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(F.col(text))
     if count:
         rows = rows.withColumn(count, F.size("__found").cast("long"))
-    return rows.withColumn(text, replaced).drop("__found", "__draws")
+    return rows.withColumn(text, replaced).select(*docs.columns, *([count] if count else []))
 
 
 def anonymized_documents(spark: SparkSession, base: str, key: str = "surrogates-1") -> DataFrame:

@@ -109,6 +109,19 @@ def test_whole_names_are_replaced(spark):
     assert out[1].split()[-3] == out[7].split()[-3]
 
 
+def test_people_keep_one_name(spark):
+    first = [chr(65 + i) + "ob" for i in range(25)]  # made up for this test, like all names and numbers in it
+    rows = [(i, f"Mr {x} Smith came. Smith said no, {x} too; SMITH's car, Smithers stayed.") for i, x in enumerate(first)]
+    rows += [(25, "Numbers 123-45-6789 and 212 555 0147, not 2024-01-15"), (26, "Dr Smith"), (27, "Smith alone is not known")]
+    out = [r.text for r in surrogates.anonymize(spark.createDataFrame(rows, "i int, text string"), "k").orderBy("i").collect()]
+    people = [re.fullmatch(r"Mr (\w+) (\w+) came\. (\w+) said no, (\w+) too; (\w+)'s car, Smithers stayed\.", x).groups() for x in out[:25]]
+    surname = out[26].split()[1]
+    assert surname != "Smith" and {x for p in people for x in (p[1], p[2], p[4].title())} == {surname}
+    assert len({p[0] for p in people}) == 25 and all(p[0] == p[3] for p in people) and not {p[0] for p in people} & set(first)
+    assert re.fullmatch(r"Numbers \d{3}-\d\d-\d{4} and \d{3} \d{3} \d{4}, not 2024-01-15", out[25])
+    assert "123-45-6789" not in out[25] and "555 0147" not in out[25] and out[27] == rows[27][1]
+
+
 def test_numbers_of_one_length_stay_distinct(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert df.select(surrogates._digits(F.col("d"), F.lit("k")).alias("x")).distinct().count() == 1000
