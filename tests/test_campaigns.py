@@ -61,9 +61,10 @@ def test_retention_campaign(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "run/group_size")).first()["group_size"] > 0
 
 
-def test_experiment_readout(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_experiment_readout(spark, data_dir, tmp_path, folder):
     out = str(tmp_path / "run")
-    got = {r["metric"]: r for r in campaigns.experiment_readout(spark, os.path.join(data_dir, "sf0.01"), out=out).collect()}
+    got = {r["metric"]: r for r in campaigns.experiment_readout(spark, os.path.join(data_dir, folder), out=out).collect()}
     assert set(got) == {"churn_score", "n_txn", "amount"}
     arms = defaultdict(list)
     for r in spark.read.parquet(out + "/members").collect():
