@@ -39,6 +39,7 @@ from loomspark.llm.pieces import MARKER, spread
 from loomspark.session import ship_package
 
 BLOCK_BYTES = 3 << 20
+FILE_BLOCKS = 4
 LANE_TOKENS = 1024
 #: how a byte-level vocabulary divides texts before it merges bytes
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -229,7 +230,7 @@ def aligned_blocks(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
             yield record()
 
     led = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
-    return saved(docs.select(F.col("doc_id").cast("long"), led.alias("led")).mapInArrow(run, BLOCK), "aligned-blocks")
+    return saved(docs.select(F.col("doc_id").cast("long"), led.alias("led")).mapInArrow(run, BLOCK), "aligned-blocks", FILE_BLOCKS)
 
 
 def pair_counts(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:

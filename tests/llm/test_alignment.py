@@ -81,6 +81,17 @@ def test_alignment_equals_plain_version(spark, docs, texts, empty, files, librar
     assert alignment.align(docs, *files).count() == docs.count()
 
 
+def test_files_of_blocks_stay_small(spark, docs, files, monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        blocks = alignment.aligned_blocks(docs.coalesce(1), *files)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = [r["count"] for r in blocks.groupBy("_metadata.file_path").count().collect()]
+    assert max(rows) == alignment.FILE_BLOCKS and sum(rows) > 2 * alignment.FILE_BLOCKS
+
+
 @pytest.fixture(scope="module")
 def vocabularies(files):
     return alignment.byte_level(open(files[0], encoding="utf-8").read()), alignment.sentence_pieces(open(files[1], "rb").read())
