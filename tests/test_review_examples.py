@@ -79,3 +79,15 @@ def test_split_gives_every_reviewer_their_latest_reviews_as_held_out(spark, base
     assert {r.split for r in rows} <= {"train", "valid", "test"}
     thinned = reviews.subsample_terms(spark, base)
     assert thinned.count() == sum(r.split == "train" for r in rows)
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_words_of_reviews_are_not_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(reviews, "BROADCAST_TERMS", limit)
+    rows = spark.createDataFrame([("u", "a", 1, 5.0, "good good", "not bad"), ("u", "b", 2, 4.0, "odd", None)],
+                                 "reviewerID string, asin string, unixReviewTime long, overall double, summary string, reviewText string")
+    vocab = spark.createDataFrame([(0, "good"), (1, "bad")], "term_id long, term string")
+    made = reviews.encoded(rows, vocab)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" not in plan and plan.count("SortMergeJoin") == (2 if limit == 0 else 1)
+    assert [(r.asin, r.tokens) for r in made.collect()] == [("a", [0, 0, 1])]
