@@ -91,3 +91,15 @@ def test_words_of_reviews_are_not_broadcast(spark, monkeypatch, limit):
     plan = made._jdf.queryExecution().executedPlan().toString()
     assert "BuildLeft" not in plan and plan.count("SortMergeJoin") == (2 if limit == 0 else 1)
     assert [(r.asin, r.tokens) for r in made.collect()] == [("a", [0, 0, 1])]
+
+
+def test_split_reads_reviews_that_were_encoded_once(spark, tmp_path):
+    row = ("u", "a", 1, 5.0, "good", "good good good good")
+    spark.createDataFrame([row], "reviewerID string, asin string, unixReviewTime long, overall double, summary string, reviewText string") \
+        .write.parquet(str(tmp_path / "reviews.parquet"))
+    spark.createDataFrame([("a", [["root", "toys"]])], "asin string, categories array<array<string>>") \
+        .write.parquet(str(tmp_path / "product_meta.parquet"))
+    rows = reviews._split_rows(spark, str(tmp_path))
+    assert any("encoded-reviews" in name for name in rows.inputFiles())
+    assert "posexplode" not in rows._jdf.queryExecution().toString()
+    assert [(r.asin, r.split) for r in rows.collect()] == [("a", "train")]
