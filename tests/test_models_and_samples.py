@@ -94,3 +94,20 @@ def test_texts_keep_all_but_their_stems(spark, data_dir, tmp_path):
         assert {r.utterance_id: r.stem_text for r in intents.conflate_terms(spark, base, str(tmp_path / table)).collect()} == want
         terms = spark.read.parquet(str(tmp_path / table / "terms"))
         assert terms.count() == terms.select("term").distinct().count() > 0
+
+
+def test_propensity_models_are_trained_on_narrow_rows(spark, tmp_path, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    class Trained(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Trained(*rows.columns)
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    spark.createDataFrame([("u", "i", "c", "b", 1.0, "buy", 1_600_000_000, "train-1")], shop.SHOP_EVENTS) \
+        .write.parquet(str(tmp_path / "shop_events.parquet"))
+    with pytest.raises(Trained) as seen:
+        shop.fit_segment_models(spark, str(tmp_path), str(tmp_path / "models"))
+    assert set(seen.value.args) == {"model_segment", "features", "label"}
