@@ -40,3 +40,10 @@ def test_rows_are_encoded_by_other_folds(spark, label):
     for i, value, fold, _, dev in rows:
         want = (-1.0 if label else 0.0) if value is None else outside(value, fold) if dev else sum(outside(value, f) for f in range(3)) / 3
         assert got[i] == pytest.approx(want)
+
+
+def test_fitted_chain_is_not_fitted_again(spark):
+    rows = [(i, "f", float(i % 7) if i % 5 else None) for i in range(40)]
+    chain = encoders.PreprocessChain().fit(spark.createDataFrame(rows, "i int, feature string, value double"), F.lit(True))
+    assert "Exchange" not in chain.params._jdf.queryExecution().executedPlan().toString()
+    assert [r.median for r in chain.params.collect()] == [3.0]
