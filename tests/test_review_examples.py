@@ -103,3 +103,15 @@ def test_split_reads_reviews_that_were_encoded_once(spark, tmp_path):
     assert any("encoded-reviews" in name for name in rows.inputFiles())
     assert "posexplode" not in rows._jdf.queryExecution().toString()
     assert [(r.asin, r.split) for r in rows.collect()] == [("a", "train")]
+
+
+def test_negatives_are_drawn_from_a_split_that_was_made_once(spark, tmp_path):
+    rows = [("u", "a", i, 5.0, "good", "good good good good") for i in range(3)]
+    spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime long, overall double, summary string, reviewText string") \
+        .write.parquet(str(tmp_path / "reviews.parquet"))
+    spark.createDataFrame([("a", [["root", "toys"]])], "asin string, categories array<array<string>>") \
+        .write.parquet(str(tmp_path / "product_meta.parquet"))
+    drawn = reviews.sample_negatives(spark, str(tmp_path))
+    assert all("training-reviews" in name for name in drawn.inputFiles())
+    assert sorted((r.unixReviewTime, r.draw, r.negative_asin) for r in drawn.collect()) == [
+        (i, k, "a") for i in range(3) for k in range(5)]
