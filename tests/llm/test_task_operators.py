@@ -5,9 +5,11 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +193,19 @@ def test_previous_factors():
     data = np.frombuffer(hashlib.md5(b"x").digest() * 60, np.uint8)
     length, source = repeats.previous_factors(data, np.arange(500))
     assert (length[:16] < 16).all() and (length[16:] == 400).all() and ((np.arange(500) - source)[16:] % 16 == 0).all()
+
+
+def test_search_for_repeats_takes_little_memory():
+    text = np.random.default_rng(3).integers(97, 123, 300_000, dtype=np.uint8)
+    n, starts = repeats.TASK_RUNS, 200
+    contents = [text[i * 100:i * 100 + starts + repeats.LENGTH - 1].tobytes() for i in range(n)]
+    table = pa.table({"doc_id": np.arange(n), "content": np.arange(n), "start": np.zeros(n, np.int32),
+                      "n": np.full(n, starts, np.int32), "bytes": pa.array(contents, pa.binary())})
+    tracemalloc.start()
+    found = repeats._search(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # each content shares 499 bytes with the one before it, so 100 of its starts repeat
+    later = found.filter(found["later"])
+    assert len(later) == n - 1 and set(later["a"].to_pylist()) == {0} and set(later["b"].to_pylist()) == {99}
+    assert peak < 150e6
