@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..operators.encoders import PreprocessChain
 from ..operators.experiments import compare_arms, group_size, split_arms
-from ..operators.features import to_long
 from ..session import work_dir
 from ..sources.tables import read_table
 from . import churn
@@ -35,7 +34,7 @@ def current_scores(spark: SparkSession, base: str, models: str) -> DataFrame:
     members = churn._eligible(read_table(spark, base, "members"), today).join(active, KEY, "left_semi")
     rows = churn.attach_features(spark, base, members, 0)
     chain = PreprocessChain.load(spark, os.path.join(models, "chain"))
-    data = churn.feature_vectors(chain, to_long(rows, [KEY], churn.numeric_features(rows)), [KEY])
+    data = churn.feature_vectors(chain, rows, [KEY])
     folds = []
     for fold in range(churn.FOLDS):
         model = LogisticRegressionModel.load(os.path.join(models, f"fold_{fold}"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomspark.operators import encoders
+from loomspark.operators.features import to_long
 
 
 def test_weight_of_evidence_worked_case(spark):
@@ -47,3 +48,17 @@ def test_fitted_chain_is_not_fitted_again(spark):
     chain = encoders.PreprocessChain().fit(spark.createDataFrame(rows, "i int, feature string, value double"), F.lit(True))
     assert "Exchange" not in chain.params._jdf.queryExecution().executedPlan().toString()
     assert [r.median for r in chain.params.collect()] == [3.0]
+
+
+def test_features_are_preprocessed_alike_in_rows_and_in_columns(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([None, rng.gauss(0, 9) ** 3]), rng.randrange(5), 7, None) for i in range(80)]
+    wide = spark.createDataFrame(rows, "i int, spread double, few int, same int, none double")
+    long = to_long(wide, ["i"], ["spread", "few", "same", "none"])
+    chain = encoders.PreprocessChain().fit(long, F.col("i") < 50)
+    columns = chain.columns()
+    assert list(columns) == ["few", "same", "spread"]
+    got = wide.select("i", *[c.alias(name) for name, c in columns.items()])
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    want = {(r.i, r.feature): r.value for r in chain.transform(long).collect()}
+    assert {(r.i, name): r[name] for r in got.collect() for name in columns} == pytest.approx(want, abs=1e-12)
