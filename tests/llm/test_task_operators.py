@@ -189,6 +189,17 @@ def test_repeats_equal_a_plain_search(docs, texts, empty, large, monkeypatch):
         assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_texts_are_not_moved_to_their_repeats(spark, docs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scan, = [line for line in plan.splitlines() if "FileScan" in line and "text#" in line]
+    assert "Bucketed: true" in scan
+
+
 def test_previous_factors():
     data = np.frombuffer(hashlib.md5(b"x").digest() * 60, np.uint8)
     length, source = repeats.previous_factors(data, np.arange(500))
